@@ -124,9 +124,10 @@ def replace_since(spark: SparkSession, df: DataFrame, path: str, start, day: str
     start_day = _as_date(start)
     check_compatible(spark, df, path)
     observed = Observation("written_days")
-    batch = _validated(df, start_day, day).observe(
+    # The observation sits directly above the write, so it sees exactly the rows written.
+    batch = cluster_by_day(_validated(df, start_day, day), day).observe(
         observed, F.collect_set(F.col(day).cast("string")).alias("days"))
-    (cluster_by_day(batch, day).write.partitionBy(day).mode("overwrite")
+    (batch.write.partitionBy(day).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(path))
     written = set(observed.get.get("days") or [])
     for value, folder in sorted(files.list_partition_values(spark, path, day).items()):
