@@ -41,7 +41,7 @@ def read_with_fallback(spark: SparkSession, name: str, csv_path: str) -> tuple[D
         return df, "warehouse"
     except AnalysisException as exc:
         log.warning("warehouse table %s unavailable (%s); reading %s", name,
-                    getattr(exc, "getErrorClass", lambda: None)() or "analysis error", csv_path)
+                    getattr(exc, "getCondition", lambda: None)() or "analysis error", csv_path)
         return read_text_csv(spark, csv_path), "csv"
 
 

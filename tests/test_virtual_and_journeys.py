@@ -60,7 +60,11 @@ def test_journey_transform_small_session(spark):
 
 def test_transform_chain_order_matters(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
-    add = lambda d: d.withColumn("x", F.col("x") + 1)
-    dbl = lambda d: d.withColumn("x", F.col("x") * 2)
+    def add(d):
+        return d.withColumn("x", F.col("x") + 1)
+
+    def dbl(d):
+        return d.withColumn("x", F.col("x") * 2)
+
     assert [r.x for r in journeys.transform_chain(df, [add, dbl]).collect()] == [4, 6]
     assert [r.x for r in journeys.transform_chain(df, [dbl, add]).collect()] == [3, 5]
