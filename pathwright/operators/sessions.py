@@ -44,15 +44,15 @@ def next_in_session(df: DataFrame, session: str, order: Sequence[str], value: st
     copy whose next row really is a different one.
     """
     ts = order[0]
-    rows = df.withColumn(CHUNK, _chunk_of(ts, chunk_seconds))
+    chunked = df.withColumn(CHUNK, _chunk_of(ts, chunk_seconds))
     w = Window.partitionBy(session, CHUNK).orderBy(*_order_cols(order))
     key = F.struct(*[F.col(c) for c in order])
-    rows = (rows.withColumn("_next_local", F.lead(F.col(value)).over(w))
-                .withColumn("_has_next", F.lead(F.lit(True), 1, False).over(w))
-                .withColumn("_is_first", F.row_number().over(w) == 1))
+    window_cols = [F.lead(F.col(value)).over(w).alias("_next_local"),
+                   F.lead(F.lit(True), 1, False).over(w).alias("_has_next"),
+                   (F.row_number().over(w) == 1).alias("_is_first")]
     if with_tie_flag:
-        nxt_key = F.lead(key).over(w)
-        rows = rows.withColumn(with_tie_flag, F.coalesce(nxt_key != key, F.lit(True)))
+        window_cols.append(F.coalesce(F.lead(key).over(w) != key, F.lit(True)).alias(with_tie_flag))
+    rows = chunked.select("*", *window_cols)
     # Stitch table: first value of each chunk, and for each chunk the next chunk's first value.
     firsts = rows.where(F.col("_is_first")).select(session, CHUNK, F.col(value).alias("_first"))
     following = Window.partitionBy(session).orderBy(CHUNK)
@@ -60,9 +60,9 @@ def next_in_session(df: DataFrame, session: str, order: Sequence[str], value: st
                   else F.lead(F.col("_first"))).over(following)
     stitch = firsts.select(session, CHUNK, chunk_next.alias("_chunk_next"))
     joined = rows.join(stitch, [session, CHUNK], "left")
-    result = joined.withColumn(
-        out, F.when(F.col("_has_next"), F.col("_next_local")).otherwise(F.col("_chunk_next")))
-    return result.drop("_next_local", "_has_next", "_is_first", "_chunk_next", CHUNK)
+    keep = [c for c in df.columns] + ([with_tie_flag] if with_tie_flag else [])
+    nxt = F.when(F.col("_has_next"), F.col("_next_local")).otherwise(F.col("_chunk_next"))
+    return joined.select(*keep, nxt.alias(out))
 
 
 def last_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

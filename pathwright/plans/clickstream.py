@@ -127,6 +127,18 @@ def journey_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.journey_transform(hits(spark, source_dir), rules(spark, source_dir))
 
 
+JOURNEY_INPUTS = (SESSION, VIEW, *HIT_ORDER, "user_id", "page_type", "view_type", "view_subtype",
+                  "tracker_id", "exit_interaction")
+
+
+def narrow_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journey rows without the descriptive hit columns (URL, country, platform). Hits equal in
+    (hit_id, datepartition) are copies, so projecting before the transform keeps it exact,
+    and the wide columns stay out of its shuffles."""
+    return journeys.journey_transform(hits(spark, source_dir).select(*JOURNEY_INPUTS),
+                                      rules(spark, source_dir))
+
+
 def journey_dev_preview(spark: SparkSession, source_dir: str, rows: int = 200) -> DataFrame:
     """Dry run: the journey of all hits, first ``rows`` rows in session order; nothing written."""
     journey = journey_transform(spark, source_dir)
@@ -138,7 +150,7 @@ def journey_with_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Real journey rows with each of the visitor's brands; anonymous and unknown visitors keep
     one row with a NULL brand. The left side may be split by adaptive skew handling, so a hot
     visitor (or the NULL visitor) does not make one huge task."""
-    journey = journey_transform(spark, source_dir).where(~F.col("is_virtual"))
+    journey = narrow_journey(spark, source_dir).where(~F.col("is_virtual"))
     brands = read_feed(spark, source_dir, USER_BRANDS).select("user_id", "brand_id").distinct()
     rows = journey.select("hit_id", "datepartition", SESSION, "user_id", "page_type", "next_view_page")
     return rows.join(brands, "user_id", "left").select(
@@ -157,7 +169,12 @@ def page_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def journey_mid_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view-level journey table (second destination of the clickstream job); see
     ``journey_session_table`` for the session-level third one."""
-    return journeys.journey_views(journey_transform(spark, source_dir))
+    return journeys.journey_views(narrow_journey(spark, source_dir))
+
+
+def journey_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The session-level journey table (third destination of the clickstream job)."""
+    return journey_session_table(journey_mid_tables(spark, source_dir))
 
 
 def journey_session_table(views: DataFrame) -> DataFrame:
