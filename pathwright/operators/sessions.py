@@ -76,7 +76,8 @@ def spread_last_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str
                          out: str) -> DataFrame:
     """Give every row of a group the group's last ``value`` in ``order``, NULL included. The
     group rows need not be adjacent."""
-    narrow = df.select(*keys, *[c for c in order if c not in keys], value)
+    cols = list(dict.fromkeys([*keys, *order, value]))
+    narrow = df.select(*cols)
     last = last_in_group(narrow, keys, order, value, out)
     return df.join(last, list(keys), "left")
 
@@ -109,3 +110,39 @@ def next_view_value(df: DataFrame, session: str, view: str, order: Sequence[str]
     exits = view_exits(df, session, view, order, page, end_value, chunk_seconds)
     exits = exits.select(session, view, F.col("next_view_page").alias(out))
     return df.join(exits, [session, view], "left")
+
+
+def _chunked(df: DataFrame, ts: str, chunk_seconds: int) -> DataFrame:
+    return df.withColumn(CHUNK, _chunk_of(ts, chunk_seconds))
+
+
+def ordinal_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str,
+                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its group in ``order`` (ties in
+    some order). ``order[0]`` is a timestamp; a group is cut into time chunks, numbered per
+    chunk, and offset by the row counts of the group's earlier chunks (a table with one row
+    per chunk), so one huge group is never numbered by a single task."""
+    rows = _chunked(df, order[0], chunk_seconds)
+    local = rows.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*group, CHUNK).orderBy(*_order_cols(order))))
+    earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(*group, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*group, CHUNK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    joined = local.join(offsets, [*group, CHUNK], "inner")
+    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).alias(out))
+
+
+def prefix_extremes(df: DataFrame, group: Sequence[str], order: Sequence[str], x: str,
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Per group: ``total``, the sum of ``x``, and ``min_prefix``, the smallest running sum of
+    ``x`` in ``order`` (over non-empty prefixes). Computed per time chunk and combined over
+    the chunk table, so a huge group is spread over many tasks."""
+    rows = _chunked(df, order[0], chunk_seconds)
+    running = F.sum(x).over(Window.partitionBy(*group, CHUNK).orderBy(*_order_cols(order))
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_chunk = (rows.withColumn("_run", running).groupBy(*group, CHUNK)
+                 .agg(F.sum(x).alias("_tot"), F.min("_run").alias("_min")))
+    earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    shifted = per_chunk.withColumn("_offset", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
+    return shifted.groupBy(*group).agg(F.sum("_tot").alias("total"),
+                                       F.min(F.col("_offset") + F.col("_min")).alias("min_prefix"))

@@ -38,8 +38,8 @@ def match_rules(hits: DataFrame, rules: DataFrame,
     same_type = (F.col("view_type") == F.col("_rule_type")) & (
         F.col("view_subtype") == F.col("_rule_subtype"))
     alt_type = F.array_contains(F.col("_rule_alt_types"), F.col("view_type"))
-    cond = (F.col("tracker_id") == F.col("_rule_tracker")) & F.coalesce(
-        same_type | alt_type, same_type, alt_type, F.lit(False))
+    cond = (F.col("tracker_id") == F.col("_rule_tracker")) & (
+        F.coalesce(same_type, F.lit(False)) | F.coalesce(alt_type, F.lit(False)))
     return hits.join(pairs, cond, "inner")
 
 

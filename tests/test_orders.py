@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -142,3 +144,43 @@ def test_paid_gmv_and_clean_lines(spark, tmp_path):
     assert by_day[(dt.date(2026, 3, 1), "DE")].orders == 2 and by_day[(dt.date(2026, 3, 1), "DE")].lines == 3
     share = {r.store_id: r.paid_share for r in commerce.paid_share_by_store(spark, feed).collect()}
     assert share["s1"] == 1.0 and share[None] == pytest.approx(2 / 4)
+
+
+def random_log(seed, n_orders=12, n_edits=160):
+    rng = random.Random(seed)
+    opts = ["Cheese", "Pepperoni", "Sausage", None, "Onions"]
+
+    def item():
+        return (rng.choice(["Small", "Large", None]), rng.choice(["Thin", "Regular"]),
+                None if rng.random() < 0.15 else [rng.choice(opts) for _ in range(rng.randint(0, 4))])
+
+    orders = [(i, T0, None if rng.random() < 0.1 else [item() for _ in range(rng.randint(0, 3))], None)
+              for i in range(n_orders)]
+    actions = ["add_option", "remove_option", "clear_options", "set_size", "set_variant", "add_item", "teleport"]
+    edit_rows = []
+    for e in range(n_edits):
+        action = rng.choice(actions)
+        value = None if action in ("clear_options", "add_item") or rng.random() < 0.1 else rng.choice(
+            ["Cheese", "Pepperoni", "Sausage", "Large", "Thin", "Olives"])
+        edit_rows.append((e, rng.randrange(n_orders + 1), rng.randint(0, 5), action, value,
+                          item() if action == "add_item" else None, t(rng.randint(0, 30))))
+    return orders, edit_rows
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_decomposed_edit_log_equals_fold(spark, seed):
+    from pathwright.operators import edits
+    from tests.oracle import spark_rows
+    orders, edit_rows = random_log(seed)
+    o = spark.createDataFrame(orders, POS)
+    e = spark.createDataFrame(edit_rows, EDITS)
+    want = Counter(spark_rows(edits.fold_edits(o, e)))
+    assert Counter(spark_rows(edits.apply_edits(o, e, chunk_seconds=300))) == want
+    assert Counter(spark_rows(edits.apply_edit_log(o, e, max_folded=12))) == want
+
+
+def test_edit_log_fixture_through_both_paths(spark, feed):
+    from pathwright.operators import edits
+    from tests.oracle import spark_rows
+    o, e = pos.orders(spark, feed), pos.edits(spark, feed)
+    assert Counter(spark_rows(edits.apply_edits(o, e))) == Counter(spark_rows(edits.fold_edits(o, e)))
