@@ -47,3 +47,20 @@ def test_sales_report_totals_deals_before_the_join(spark, sf):
 def test_top_customers_limits_before_the_shuffle(spark, sf):
     p = plan(sales.top_customers_by_rep(spark, sf))
     assert "WindowGroupLimit" in p
+
+
+@pytest.mark.parametrize("fn", [clickstream.window_lead_page, clickstream.next_view_page,
+                                clickstream.journey_transform, clickstream.page_transition_counts,
+                                clickstream.transform_chain])
+def test_no_window_over_whole_sessions(spark, sf, fn):
+    """Hit-level windows are cut by time chunk, so a hot session never lands in one task; the
+    only window keyed by the session alone runs over the per-chunk stitch table."""
+    import re
+    windows = re.findall(r"Window \[(.*)\], \[([^\]]*)\], \[", plan(fn(spark, sf)))
+    assert windows
+    for exprs, keys in windows:
+        names = [k.split("#")[0].strip() for k in keys.split(",")]
+        if names == ["session_final_id"]:
+            assert "_first" in exprs
+        else:
+            assert "_chunk" in names
