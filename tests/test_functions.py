@@ -16,6 +16,8 @@ def test_case_mapping_is_unicode_default(spark):
     rows = df.select(text.upper_name("a").alias("u"), text.lower_name("b").alias("l")).collect()
     assert rows[0]["u"] == "STRASSE" and rows[0]["l"] == "école"
     assert rows[1]["u"] == "" and rows[1]["l"] is None
+    dotted = spark.createDataFrame([("İlava",)], "a string").select(text.lower_name("a")).first()[0]
+    assert dotted == "i\u0307lava"
 
 
 def test_trim_control_strips_tabs_and_line_breaks_only_at_ends(spark):
