@@ -151,9 +151,15 @@ def journey_with_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     one row with a NULL brand. The left side may be split by adaptive skew handling, so a hot
     visitor (or the NULL visitor) does not make one huge task."""
     journey = narrow_journey(spark, source_dir).where(~F.col("is_virtual"))
-    brands = read_feed(spark, source_dir, USER_BRANDS).select("user_id", "brand_id").distinct()
-    rows = journey.select("hit_id", "datepartition", SESSION, "user_id", "page_type", "next_view_page")
-    return rows.join(brands, "user_id", "left").select(
+    brands = (read_feed(spark, source_dir, USER_BRANDS).select("user_id", "brand_id").distinct()
+              .select(F.col("user_id").alias("_user_key"), "brand_id"))
+    # Anonymous hits cannot match; a per-hit key that no user has spreads them over all tasks
+    # instead of hashing every NULL to one.
+    user_key = F.coalesce(F.col("user_id"), F.concat(F.lit("\u0000anonymous:"), F.col("hit_id").cast("string"),
+                                                     F.lit(":"), F.col("datepartition").cast("string")))
+    rows = journey.select("hit_id", "datepartition", SESSION, "user_id", "page_type", "next_view_page",
+                          user_key.alias("_user_key"))
+    return rows.join(brands, "_user_key", "left").select(
         "hit_id", "datepartition", SESSION, "user_id", "page_type", "next_view_page", "brand_id")
 
 
