@@ -338,3 +338,32 @@ def quarantine_job(hit_rows: DataFrame, clean_path: str, quarantine_path: str) -
     lake.append_partitioned(bad, quarantine_path)
     spark = hit_rows.sparkSession
     return (spark.read.parquet(clean_path).count(), spark.read.parquet(quarantine_path).count())
+
+
+LISTING_STAGE = ("listing", "search", "category")
+
+
+def brand_journey_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per brand and landing day: sessions of the brand's signed-in members with journey rows
+    that day, and how many of them reached a listing-type page, a product page and the bag
+    (virtual bag views included). Page types are compared trimmed and lower-cased. Journey
+    rows are reduced to one row per (visitor, session, day) before meeting the brands."""
+    page = F.lower(F.trim(F.col("page_type")))
+
+    def reached(cond):
+        return F.max(F.coalesce(cond, F.lit(False)))
+
+    visits = (narrow_journey(spark, source_dir).where(F.col("user_id").isNotNull())
+              .groupBy("user_id", SESSION, "datepartition")
+              .agg(reached(page.isin(*LISTING_STAGE)).alias("_listing"),
+                   reached(page == "product").alias("_product"), reached(page == "bag").alias("_bag")))
+    brands = read_feed(spark, source_dir, USER_BRANDS).select("user_id", "brand_id").distinct()
+    per_session = (visits.join(brands, "user_id", "inner")
+                   .groupBy("brand_id", "datepartition", SESSION)
+                   .agg(F.max("_listing").alias("_listing"), F.max("_product").alias("_product"),
+                        F.max("_bag").alias("_bag")))
+    return per_session.groupBy("brand_id", "datepartition").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("_listing").alias("listing_sessions"),
+        F.count_if("_product").alias("product_sessions"),
+        F.count_if("_bag").alias("bag_sessions"))
