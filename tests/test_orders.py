@@ -184,3 +184,12 @@ def test_edit_log_fixture_through_both_paths(spark, feed):
     from tests.oracle import spark_rows
     o, e = pos.orders(spark, feed), pos.edits(spark, feed)
     assert Counter(spark_rows(edits.apply_edits(o, e))) == Counter(spark_rows(edits.fold_edits(o, e)))
+
+
+def test_null_item_reads_as_item_with_null_fields(spark, tmp_path):
+    feed = write_feeds(spark, str(tmp_path), {"pos_orders": ([(7, T0, [None, ("Small", "Thin", None)], None)], POS)})
+    added = {r.item_pos: r for r in pos.item_add_option(spark, feed).collect()}
+    assert added[1].options == ["Cheese"] and added[1].size is None and added[2].options == ["Cheese"]
+    upd = {r.item_pos: (r.size, r.variant) for r in pos.item_update_field(spark, feed).collect()}
+    assert upd == {1: ("Large", "Thin"), 2: ("Small", "Thin")}
+    assert [r.options for r in pos.item_remove_option(spark, feed).collect()] == [None, None]
