@@ -10,6 +10,7 @@ never empties the range it was meant to fill. One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,9 @@ from pathwright.functions.dates import parse_iso_date
 from pathwright.sources import files
 
 DAY = "datepartition"
+# The table's merged schema, kept by the writers below so that reads and type checks need not
+# open every Parquet footer. Names starting with "_" are ignored by Parquet readers.
+SCHEMA_FILE = "_table_schema.json"
 log = logging.getLogger(__name__)
 
 
@@ -29,15 +33,38 @@ def _as_date(value) -> _dt.date:
     return parse_iso_date(value)
 
 
+def table_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The table's schema: from the schema file the writers keep, else by merging the schemas
+    of its files; None for a missing or empty table."""
+    text = files.read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    if text:
+        return StructType.fromJson(json.loads(text))
+    if not files.has_data_files(spark, path):
+        return None
+    return spark.read.option("mergeSchema", True).parquet(path).schema
+
+
+def _record_schema(spark: SparkSession, path: str, batch_schema: StructType, day: str) -> None:
+    """Remember the table's schema after a committed write: the known columns plus any new
+    ones, the day column last (where a partitioned read puts it)."""
+    known = table_schema(spark, path) or StructType([])
+    fields = {f.name: f for f in known.fields}
+    for f in batch_schema.fields:
+        fields.setdefault(f.name, f)
+    ordered = [f for name, f in fields.items() if name != day] + ([fields[day]] if day in fields else [])
+    files.write_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}", StructType(ordered).json())
+
+
 def read_lake(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a lake table, merging the schemas of its files so that added columns appear (NULL
-    on older rows). An empty or missing table reads as empty when a schema is given."""
-    reader = spark.read.option("mergeSchema", True)
-    if schema is not None:
-        if not files.has_data_files(spark, path):
-            return spark.createDataFrame([], schema)
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read a lake table with its full schema, so added columns appear (NULL on older rows).
+    An empty or missing table reads as empty when a schema is given."""
+    if schema is None:
+        schema = table_schema(spark, path)
+        if schema is None:
+            return spark.read.parquet(path)
+    if not files.has_data_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_since(spark: SparkSession, path: str, start, day: str = DAY,
@@ -64,17 +91,12 @@ def cluster_by_day(df: DataFrame, day: str = DAY) -> DataFrame:
 def append_partitioned(df: DataFrame, path: str, day: str = DAY) -> None:
     """Append rows, one sub-folder per day; never overwrites."""
     cluster_by_day(df, day).write.partitionBy(day).mode("append").parquet(path)
-
-
-def _existing_schema(spark: SparkSession, path: str) -> StructType | None:
-    if not files.has_data_files(spark, path):
-        return None
-    return spark.read.option("mergeSchema", True).parquet(path).schema
+    _record_schema(df.sparkSession, path, df.schema, day)
 
 
 def check_compatible(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Refuse a batch that changes the type of an existing column; new columns are fine."""
-    existing = _existing_schema(spark, path)
+    existing = table_schema(spark, path)
     if existing is None:
         return
     known = {f.name: f.dataType for f in existing.fields}
@@ -130,6 +152,7 @@ def replace_since(spark: SparkSession, df: DataFrame, path: str, start, day: str
     (batch.write.partitionBy(day).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(path))
     written = set(observed.get.get("days") or [])
+    _record_schema(spark, path, df.schema, day)
     for value, folder in sorted(files.list_partition_values(spark, path, day).items()):
         if _dt.date.fromisoformat(value) >= start_day and value not in written:
             files.delete_folder(spark, folder)

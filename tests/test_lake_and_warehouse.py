@@ -153,3 +153,12 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     # An empty string cannot be told from NULL once NULL is written as an empty field.
     want = [tuple(None if v == "" else v for v in row) for row in values]
     assert sorted(map(tuple, read_text_csv(spark, path).collect()), key=str) == sorted(want, key=str)
+
+
+def test_table_schema_is_kept_beside_the_data(spark, table, tmp_path):
+    assert (tmp_path / "lake" / lake.SCHEMA_FILE).exists()
+    lake.append_evolving(spark, spark.createDataFrame([(4, d(4), "x")], SCHEMA + ", extra string"), table)
+    assert lake.table_schema(spark, table).fieldNames() == ["id", "extra", "datepartition"]
+    lake.delete_since(spark, table, "2022-01-01")
+    emptied = lake.read_lake(spark, table)
+    assert emptied.count() == 0 and sorted(emptied.columns) == ["datepartition", "extra", "id"]
