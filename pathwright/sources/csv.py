@@ -26,11 +26,16 @@ def read_text_csv(spark: SparkSession, paths: str | Sequence[str], recursive: bo
 
 
 def write_text_csv(df: DataFrame, path: str, mode: str = "errorifexists",
-                   timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
+                   timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                   partition_by: str | None = None) -> None:
     """Write CSV that ``read_text_csv`` reads back value for value: a header line, values
-    quoted where needed (quotes doubled), NULL as an empty field, the empty string quoted,
-    spaces kept and timestamps in UTC."""
-    (df.write.mode(mode)
+    quoted where needed (quotes doubled), NULL as an empty field, spaces kept and timestamps
+    in UTC. With ``partition_by``, one folder per value of that column (the column itself is
+    not written)."""
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    (writer.mode(mode)
        .option("header", True)
        .option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
