@@ -64,3 +64,15 @@ def test_no_window_over_whole_sessions(spark, sf, fn):
             assert "_first" in exprs
         else:
             assert "_chunk" in names
+
+
+def test_hot_session_is_split_across_window_partitions(spark, data_dir):
+    """The largest session in the sample is cut into many small window partitions."""
+    from pyspark.sql import functions as F
+
+    from pathwright.operators import sessions
+    hits = clickstream.hits(spark, os.path.join(data_dir, "sf0.01"))
+    top = hits.groupBy("session_final_id").count().orderBy(F.desc("count")).first()
+    per_chunk = (hits.where(F.col("session_final_id") == top["session_final_id"])
+                 .groupBy(sessions._chunk_of("event_ts", sessions.DEFAULT_CHUNK_SECONDS)).count())
+    assert per_chunk.agg(F.max("count")).first()[0] <= 0.01 * top["count"]
