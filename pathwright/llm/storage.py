@@ -1,0 +1,20 @@
+"""Intermediate results in the folder that driver and executors share."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in ``spark.checkpoint.dir``, so that lost executors cost
+    no recomputation of what led to them. A local session without that setting gets a temporary
+    folder; elsewhere the setting is required."""
+    context = rows.sparkSession.sparkContext
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        folder = rows.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder and not (context.master or "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return rows.checkpoint()
