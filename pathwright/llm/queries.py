@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact, extraction, packing, quality, secrets, sharding, tokens
+from . import chat, exact, extraction, near, packing, quality, secrets, sharding, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal every document to 16 shards of nearly equal bytes."""
     return sharding.shard(table(spark, folder, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its class of near duplicates and the number of its links."""
+    return near.near_duplicates(table(spark, folder, "documents"))
