@@ -29,6 +29,8 @@ from .storage import stored
 
 WIDTH = 5
 TREES, DEPTH = 10, 8
+#: Stands for NULL keys, whose documents count as one document if their texts are equal.
+NO_KEY = -(1 << 63)
 #: Texts of a branch that one task compares with as many others.
 BLOCK = 512
 
@@ -162,7 +164,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     connect with it) and ``n_links``, the other documents that are at least ``threshold`` similar.
     A link at the threshold is found with probability ``recall``, a closer one more surely. The key
     must be a whole number."""
-    rows = documents.select(F.col(key).cast("long").alias("row"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    number = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY))
+    rows = documents.select(number.alias("row"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     depth = prefix_length(threshold, recall)
     name = ["name1", "name2"]
     signed = stored(rows.mapInPandas(lambda b: _signatures(b, depth), "row long, name1 long, name2 long, prefixes array<long>"))
@@ -200,4 +203,4 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
              .select(*name, spread, F.coalesce("component", "row").alias("class_id"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return signed.select("row", *name, spread).join(known, [*name, "spread"]).select(
-        F.col("row").alias(key), "class_id", "n_links")
+        *(F.nullif(c, F.lit(NO_KEY)).alias(name) for c, name in (("row", key), ("class_id", "class_id"))), "n_links")

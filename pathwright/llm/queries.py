@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact, extraction, near, packing, quality, secrets, sharding, tokens
+from . import chat, exact, extraction, near, packing, passages, quality, secrets, sharding, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near duplicates and the number of its links."""
     return near.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that a document shares with an earlier one."""
+    return passages.shared_passages(table(spark, folder, "documents"))
