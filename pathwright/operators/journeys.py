@@ -4,9 +4,9 @@ The journey of a session is its hits in session order plus virtual views from ru
 learns the page the visitor went to after its view (``next_view_page``) and four interaction
 flags; repeated rows are removed last.
 
-Plan shape: the wide hit rows are shuffled once, on the view key, where they meet the per-view
-table and are de-duplicated in the same partitioning. The per-view table itself is computed
-from a narrow projection (keys, order columns, page) by the chunked session operators.
+Plan shape: the wide hit rows are shuffled once, by view and time chunk, where they meet the table
+of view exits and are de-duplicated in the same partitioning. That table itself is computed from a
+narrow projection (keys, order columns, page) by the chunked session operators.
 """
 
 from __future__ import annotations
@@ -44,25 +44,18 @@ def add_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def with_virtual_views(hits: DataFrame, rules: DataFrame) -> DataFrame:
-    """Real hits plus the synthetic views of ``rules``, with ``is_virtual``."""
-    synthetic = virtual.virtual_events(hits, rules, keep_rule_id=False)
-    return virtual.union_real_virtual(hits, synthetic)
-
-
 def journey_transform(hits: DataFrame, rules: DataFrame,
                       chunk_seconds: int = sessions.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Journey rows of raw hits: real and virtual views, ``next_view_page``, flags, each
     distinct row once. Columns: the hit columns, ``is_virtual``, ``next_view_page``, flags."""
-    rows = with_virtual_views(hits, rules)
+    rows = virtual.with_virtual_views(hits, rules)
     exits = sessions.view_exits(rows, SESSION, VIEW, JOURNEY_ORDER, "page_type",
-                                chunk_seconds=chunk_seconds)
-    exits = exits.select(SESSION, VIEW, "next_view_page")
-    joined = rows.join(exits, [SESSION, VIEW], "left")
-    # The join leaves rows clustered by (session, view), a subset of every column, so the
-    # whole-row distinct below needs no further shuffle.
-    journey = joined.select(*rows.columns, "next_view_page").distinct()
-    return add_flags(journey)
+                                chunk_seconds=chunk_seconds, by_chunk=True).drop("last_page")
+    chunked = sessions.chunked(rows, JOURNEY_ORDER[0], chunk_seconds)
+    # The join leaves rows clustered by (session, view, chunk), columns of the rows that are made
+    # distinct, so that step needs no further shuffle.
+    joined = chunked.join(exits, [SESSION, VIEW, sessions.CHUNK], "left").distinct()
+    return add_flags(joined.select(*rows.columns, "next_view_page"))
 
 
 def journey_views(journey_rows: DataFrame) -> DataFrame:

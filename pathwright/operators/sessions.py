@@ -7,8 +7,8 @@ runs per (session, chunk), and only the first row of each chunk moves to a small
 that tells the last row of a chunk what comes next. The stitch table has one row per chunk, so
 even the hottest session contributes at most ``span / chunk_seconds`` rows to it.
 
-Views are handled with aggregates (``max_by`` over the session order) joined back on the view
-key. Both the partial aggregation and adaptive skew-join splitting keep hot views spread out.
+A view's last value is found per (view, chunk) first and then over the view's chunks, and rows
+meet it again by view and chunk, so a view that holds most rows is never one task's work either.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ def next_in_session(df: DataFrame, session: str, order: Sequence[str], value: st
     copy whose next row really is a different one.
     """
     ts = order[0]
-    chunked = df.withColumn(CHUNK, _chunk_of(ts, chunk_seconds))
     w = Window.partitionBy(session, CHUNK).orderBy(*_order_cols(order))
     key = F.struct(*[F.col(c) for c in order])
     window_cols = [F.lead(F.col(value)).over(w).alias("_next_local"),
@@ -52,7 +51,7 @@ def next_in_session(df: DataFrame, session: str, order: Sequence[str], value: st
                    (F.row_number().over(w) == 1).alias("_is_first")]
     if with_tie_flag:
         window_cols.append(F.coalesce(F.lead(key).over(w) != key, F.lit(True)).alias(with_tie_flag))
-    rows = chunked.select("*", *window_cols)
+    rows = chunked(df, ts, chunk_seconds).select("*", *window_cols)
     # Stitch table: first value of each chunk, and for each chunk the next chunk's first value.
     firsts = rows.where(F.col("_is_first")).select(session, CHUNK, F.col(value).alias("_first"))
     following = Window.partitionBy(session).orderBy(CHUNK)
@@ -72,20 +71,30 @@ def last_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return df.groupBy(*keys).agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(out))
 
 
+def last_by_chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, str],
+                  tie: Sequence[str] = (), chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Per group and time chunk: the values, given as ``{output: column}``, of the group's last
+    row in ``order`` (then ``tie``), NULL included. ``order[0]`` must be a timestamp."""
+    key = F.struct(*[F.col(c) for c in (*order, *tie)])
+    per_chunk = chunked(df, order[0], chunk_seconds).groupBy(*keys, CHUNK).agg(
+        *(F.max_by(F.col(c), key).alias(out) for out, c in values.items()))
+    whole = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_chunk.select(*keys, CHUNK, *(F.last(out).over(whole).alias(out) for out in values))
+
+
 def spread_last_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                         out: str) -> DataFrame:
+                         out: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Give every row of a group the group's last ``value`` in ``order``, NULL included. The
-    group rows need not be adjacent."""
-    cols = list(dict.fromkeys([*keys, *order, value]))
-    narrow = df.select(*cols)
-    last = last_in_group(narrow, keys, order, value, out)
-    return df.join(last, list(keys), "left")
+    group rows need not be adjacent; ``order[0]`` must be a timestamp."""
+    narrow = df.select(*dict.fromkeys([*keys, *order, value]))
+    last = last_by_chunk(narrow, keys, order, {out: value}, chunk_seconds=chunk_seconds)
+    return chunked(df, order[0], chunk_seconds).join(last, [*keys, CHUNK], "left").select(*df.columns, out)
 
 
 def view_exits(df: DataFrame, session: str, view: str, order: Sequence[str], page: str,
-               end_value: str | None = SESSION_END,
-               chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """One row per view (session, view): ``last_page``, the page of the view's last row in
+               end_value: str | None = SESSION_END, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+               by_chunk: bool = False) -> DataFrame:
+    """One row per view (session, view), or with ``by_chunk`` one for each of its time chunks: ``last_page``, the page of the view's last row in
     session order, and ``next_view_page``, the page of the row right after that last row in the
     session (``end_value`` at the session's end; NULL when that page is NULL).
 
@@ -97,6 +106,9 @@ def view_exits(df: DataFrame, session: str, view: str, order: Sequence[str], pag
                           chunk_seconds=chunk_seconds, with_tie_flag="_tie_last")
     # The view's last row is the row with the greatest order key; among exact copies of it the
     # one flagged tie-last is the copy followed by a different row.
+    if by_chunk:
+        return last_by_chunk(nxt, [session, view], order, {"last_page": page, "next_view_page": "_next_page"},
+                             ["_tie_last"], chunk_seconds)
     last_key = F.struct(*[F.col(c) for c in order], F.col("_tie_last"))
     return nxt.groupBy(session, view).agg(
         F.max_by(F.col(page), last_key).alias("last_page"),
@@ -107,12 +119,13 @@ def next_view_value(df: DataFrame, session: str, view: str, order: Sequence[str]
                     out: str = "next_view_page", end_value: str | None = SESSION_END,
                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Give every row the ``next_view_page`` of its view (see ``view_exits``)."""
-    exits = view_exits(df, session, view, order, page, end_value, chunk_seconds)
-    exits = exits.select(session, view, F.col("next_view_page").alias(out))
-    return df.join(exits, [session, view], "left")
+    exits = view_exits(df, session, view, order, page, end_value, chunk_seconds, by_chunk=True)
+    exits = exits.select(session, view, CHUNK, F.col("next_view_page").alias(out))
+    return chunked(df, order[0], chunk_seconds).join(exits, [session, view, CHUNK], "left").select(*df.columns, out)
 
 
-def _chunked(df: DataFrame, ts: str, chunk_seconds: int) -> DataFrame:
+def chunked(df: DataFrame, ts: str, chunk_seconds: int) -> DataFrame:
+    """Add the time chunk of each row."""
     return df.withColumn(CHUNK, _chunk_of(ts, chunk_seconds))
 
 
@@ -122,7 +135,7 @@ def ordinal_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     some order). ``order[0]`` is a timestamp; a group is cut into time chunks, numbered per
     chunk, and offset by the row counts of the group's earlier chunks (a table with one row
     per chunk), so one huge group is never numbered by a single task."""
-    rows = _chunked(df, order[0], chunk_seconds)
+    rows = chunked(df, order[0], chunk_seconds)
     local = rows.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group, CHUNK).orderBy(*_order_cols(order))))
     earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -137,7 +150,7 @@ def prefix_extremes(df: DataFrame, group: Sequence[str], order: Sequence[str], x
     """Per group: ``total``, the sum of ``x``, and ``min_prefix``, the smallest running sum of
     ``x`` in ``order`` (over non-empty prefixes). Computed per time chunk and combined over
     the chunk table, so a huge group is spread over many tasks."""
-    rows = _chunked(df, order[0], chunk_seconds)
+    rows = chunked(df, order[0], chunk_seconds)
     running = F.sum(x).over(Window.partitionBy(*group, CHUNK).orderBy(*_order_cols(order))
                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per_chunk = (rows.withColumn("_run", running).groupBy(*group, CHUNK)

@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rules are configuration, broadcast to every task. Beyond this many (tracker, rule) pairs
-# the match falls back to a shuffled join.
-MAX_BROADCAST_RULE_PAIRS = 100_000
-
 
 def rule_pairs(rules: DataFrame) -> DataFrame:
     """One row per (tracker id, rule); a tracker listed twice in a rule counts once."""
@@ -25,30 +21,40 @@ def rule_pairs(rules: DataFrame) -> DataFrame:
         F.col("alt_view_types").alias("_rule_alt_types"), F.col("page_label").alias("_rule_label"))
 
 
-def _can_broadcast(pairs: DataFrame, limit: int) -> bool:
-    return pairs.limit(limit + 1).count() <= limit
+def _matches(view_type, view_subtype, rule_type, rule_subtype, alt_types):
+    same_type = (view_type == rule_type) & (view_subtype == rule_subtype)
+    return F.coalesce(same_type, F.lit(False)) | F.coalesce(F.array_contains(alt_types, view_type), F.lit(False))
 
 
-def match_rules(hits: DataFrame, rules: DataFrame,
-                max_broadcast_pairs: int = MAX_BROADCAST_RULE_PAIRS) -> DataFrame:
+def match_rules(hits: DataFrame, rules: DataFrame) -> DataFrame:
     """All (hit, rule) matches: the hit's columns plus the ``_rule_*`` columns and ``rule_id``."""
-    pairs = rule_pairs(rules)
-    if _can_broadcast(pairs, max_broadcast_pairs):
-        pairs = F.broadcast(pairs)
-    same_type = (F.col("view_type") == F.col("_rule_type")) & (
-        F.col("view_subtype") == F.col("_rule_subtype"))
-    alt_type = F.array_contains(F.col("_rule_alt_types"), F.col("view_type"))
-    cond = (F.col("tracker_id") == F.col("_rule_tracker")) & (
-        F.coalesce(same_type, F.lit(False)) | F.coalesce(alt_type, F.lit(False)))
-    return hits.join(pairs, cond, "inner")
+    match = _matches(*map(F.col, ("view_type", "view_subtype", "_rule_type", "_rule_subtype", "_rule_alt_types")))
+    return hits.join(rule_pairs(rules), (F.col("tracker_id") == F.col("_rule_tracker")) & match, "inner")
+
+
+def with_virtual_views(hits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Real hits plus the synthetic views of ``rules``, with ``is_virtual``, in one pass: each hit
+    meets the list of its tracker's rules and repeats once for each that matches."""
+    per_tracker = rule_pairs(rules).groupBy("_rule_tracker").agg(F.collect_list(F.struct(
+        "_rule_type", "_rule_subtype", "_rule_alt_types", "_rule_label")).alias("_rules"))
+    found = F.filter("_rules", lambda r: _matches(
+        F.col("view_type"), F.col("view_subtype"), r["_rule_type"], r["_rule_subtype"], r["_rule_alt_types"]))
+    own = F.array(F.lit(None).cast("string"))
+    labels = F.when(F.col("_rules").isNull(), own).otherwise(F.concat(own, F.transform(found, lambda r: r["_rule_label"])))
+    rows = (hits.join(per_tracker, F.col("tracker_id") == F.col("_rule_tracker"), "left")
+            .select(*hits.columns, F.explode(labels).alias("_label")))
+    changed = {"page_type": F.coalesce("_label", "page_type"),
+               "unique_view_id": F.when(F.col("_label").isNull(), F.col("unique_view_id")).otherwise(
+                   F.concat("unique_view_id", F.lit("#"), "_label"))}
+    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in hits.columns if c != "is_virtual"),
+                       F.col("_label").isNotNull().alias("is_virtual"))
 
 
-def virtual_events(hits: DataFrame, rules: DataFrame, keep_rule_id: bool = True,
-                   max_broadcast_pairs: int = MAX_BROADCAST_RULE_PAIRS) -> DataFrame:
+def virtual_events(hits: DataFrame, rules: DataFrame, keep_rule_id: bool = True) -> DataFrame:
     """One synthetic view per matching (hit, rule), repeated hits giving repeated rows: the
     hit's columns with ``page_type`` set to the rule's label, ``unique_view_id`` suffixed with
     ``#label``, ``is_virtual`` true and (optionally) ``rule_id``."""
-    matched = match_rules(hits, rules, max_broadcast_pairs)
+    matched = match_rules(hits, rules)
     cols = []
     for name in hits.columns:
         if name == "page_type":

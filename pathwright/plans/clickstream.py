@@ -166,7 +166,7 @@ def journey_with_brand(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views counted by (page of the view's last row, page the visitor went to next), virtual
     views included. Computed from the narrow per-view table; the wide rows are never needed."""
-    rows = journeys.with_virtual_views(hits(spark, source_dir), rules(spark, source_dir))
+    rows = virtual.with_virtual_views(hits(spark, source_dir), rules(spark, source_dir))
     exits = sessions.view_exits(rows, SESSION, VIEW, JOURNEY_ORDER, "page_type")
     return exits.groupBy(F.col("last_page").alias("from_page"),
                          F.col("next_view_page").alias("to_page")).agg(F.count(F.lit(1)).alias("views"))
@@ -183,6 +183,18 @@ def journey_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey_session_table(journey_mid_tables(spark, source_dir))
 
 
+def journey_levels(views: DataFrame) -> DataFrame:
+    """The view-level table and the session-level table made from it, one below the other:
+    ``level`` tells them apart, and columns that a level lacks are NULL."""
+    flag = lambda c: F.col(c).cast("long")
+    per_view = views.select(
+        F.lit("view").alias("level"), SESSION, VIEW, "is_virtual", F.col("last_page").alias("page_type"), "next_view_page",
+        "first_ts", "last_ts", F.lit(1).cast("long").alias("views"), flag("is_virtual").alias("virtual_views"), "hits",
+        flag("back_exit").alias("back_exits"), flag("background_exit").alias("background_exits"))
+    per_session = journey_session_table(views).withColumn("level", F.lit("session"))
+    return per_view.unionByName(per_session.drop("user_id"), allowMissingColumns=True)
+
+
 def journey_session_table(views: DataFrame) -> DataFrame:
     """Session-level journey table from the view-level one: views, virtual views, first and
     last time, hits, back and background exits."""
@@ -330,14 +342,13 @@ def hit_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_job(hit_rows: DataFrame, clean_path: str, quarantine_path: str) -> tuple[int, int]:
     """Write clean hits and quarantined hits (with ``reason``) to two day-partitioned lake
-    tables; returns the two row counts, whose sum is the input row count."""
+    tables, replacing the batch's days there. Returns the rows written to each, whose sum is the
+    input row count."""
     from pathwright.sources import lake
 
     clean, bad = split_quarantine(hit_rows)
-    lake.append_partitioned(clean, clean_path)
-    lake.append_partitioned(bad, quarantine_path)
-    spark = hit_rows.sparkSession
-    return (spark.read.parquet(clean_path).count(), spark.read.parquet(quarantine_path).count())
+    days = [r[0] for r in hit_rows.select("datepartition").distinct().collect()]
+    return lake.replace_days(clean, clean_path, days), lake.replace_days(bad, quarantine_path, days)
 
 
 LISTING_STAGE = ("listing", "search", "category")

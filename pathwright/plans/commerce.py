@@ -25,13 +25,11 @@ def paid(df: DataFrame) -> DataFrame:
 
 def clean_order_lines(df: DataFrame) -> DataFrame:
     """Each distinct line once, minus unpaid lines whose paid version (equal in every other
-    column) also arrived. Rows are clustered once on the columns other than the payment time;
-    both the de-duplication and the paid-twin check use that clustering."""
-    twin_key = [c for c in df.columns if c != PAID_AT]
-    rows = df.repartition(*twin_key).distinct()
-    has_paid_twin = F.max(F.col(PAID_AT).isNotNull()).over(Window.partitionBy(*twin_key))
-    flagged = rows.withColumn("_has_paid_twin", has_paid_twin)
-    return flagged.where(F.col(PAID_AT).isNotNull() | ~F.col("_has_paid_twin")).drop("_has_paid_twin")
+    column) also arrived: the payment times of each line are gathered as a set, which leaves out
+    NULL, and a line without any stays once as unpaid."""
+    others = [c for c in df.columns if c != PAID_AT]
+    return (df.groupBy(*others).agg(F.collect_set(PAID_AT).alias("_paid"))
+            .withColumn(PAID_AT, F.explode_outer("_paid")).select(*df.columns))
 
 
 def order_lines_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,8 +106,10 @@ def approx_payment_delay_quantiles(spark: SparkSession, source_dir: str, quantil
 
 
 def publish_clean_lines(spark: SparkSession, source_dir: str, dest_path: str) -> DataFrame:
-    """Write the cleaned order lines to a day-partitioned lake table; returns the table."""
+    """Write the cleaned order lines to a day-partitioned lake table, replacing the feed's days
+    there; returns the table."""
     from pathwright.sources import lake
 
-    lake.append_partitioned(order_lines_dedup(spark, source_dir), dest_path)
-    return spark.read.parquet(dest_path)
+    days = [r[0] for r in lines(spark, source_dir).select("datepartition").distinct().collect()]
+    lake.replace_days(order_lines_dedup(spark, source_dir), dest_path, days)
+    return lake.read_lake(spark, dest_path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 
 def read_text_csv(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
@@ -44,3 +46,21 @@ def write_text_csv(df: DataFrame, path: str, mode: str = "errorifexists",
        .option("timeZone", "UTC")
        .option("dateFormat", "yyyy-MM-dd")
        .csv(path))
+
+
+def typed(text: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Text columns as the types of ``schema``, and apart from them the records that hold a value
+    of another type, as text with a ``reason``. Timestamps without a zone are UTC."""
+    def value(field):
+        column = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            return column
+        if isinstance(field.dataType, TimestampType):
+            return F.coalesce(F.concat(column, F.lit("+00:00")).try_cast(field.dataType), column.try_cast(field.dataType))
+        return column.try_cast(field.dataType)
+
+    wrong = F.coalesce(*(F.when(F.col(f.name).isNotNull() & value(f).isNull(), F.lit(
+        f"{f.name} is no {f.dataType.simpleString()}")) for f in schema.fields))
+    checked = text.withColumn("reason", wrong)
+    return (checked.where("reason is null").select(*(value(f).alias(f.name) for f in schema.fields)),
+            checked.where("reason is not null"))

@@ -24,6 +24,8 @@ DAY = "datepartition"
 # The table's merged schema, kept by the writers below so that reads and type checks need not
 # open every Parquet footer. Names starting with "_" are ignored by Parquet readers.
 SCHEMA_FILE = "_table_schema.json"
+#: Folder value of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 log = logging.getLogger(__name__)
 
 
@@ -114,15 +116,38 @@ def append_evolving(spark: SparkSession, df: DataFrame, path: str, day: str = DA
     append_partitioned(df, path, day)
 
 
+def _dated_folders(spark: SparkSession, path: str, day: str) -> dict[_dt.date, str]:
+    """Folders by day, oldest first, without that of rows that have no day."""
+    found = files.list_partition_values(spark, path, day)
+    return {_dt.date.fromisoformat(v): found[v] for v in sorted(found) if v != NO_DAY}
+
+
+def replace_days(df: DataFrame, path: str, days: list[_dt.date | None], day: str = DAY) -> int:
+    """Make the table hold, for each of ``days`` (None: rows without a day), exactly the rows of
+    ``df``, so that a rerun gives the same table. Returns the number of rows written."""
+    spark = df.sparkSession
+    seen = Observation("written_rows")
+    batch = cluster_by_day(df, day).observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(
+        F.coalesce(F.col(day).cast("string"), F.lit(NO_DAY))).alias("days"))
+    (batch.write.partitionBy(day).mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").parquet(path))
+    _record_schema(spark, path, df.schema, day)
+    folders = files.list_partition_values(spark, path, day)
+    for value in {NO_DAY if d is None else d.isoformat() for d in days} - set(seen.get["days"]):
+        if value in folders:
+            files.delete_folder(spark, folders[value])
+    return seen.get["rows"]
+
+
 def delete_since(spark: SparkSession, path: str, start, day: str = DAY) -> list[str]:
     """Delete the day folders dated on or after ``start``. A missing table is no error and
     nothing is created. Returns the days removed."""
     start_day = _as_date(start)
     removed = []
-    for value, folder in sorted(files.list_partition_values(spark, path, day).items()):
-        if _dt.date.fromisoformat(value) >= start_day:
+    for value, folder in _dated_folders(spark, path, day).items():
+        if value >= start_day:
             files.delete_folder(spark, folder)
-            removed.append(value)
+            removed.append(value.isoformat())
     return removed
 
 
@@ -153,8 +178,8 @@ def replace_since(spark: SparkSession, df: DataFrame, path: str, start, day: str
         .option("partitionOverwriteMode", "dynamic").parquet(path))
     written = set(observed.get.get("days") or [])
     _record_schema(spark, path, df.schema, day)
-    for value, folder in sorted(files.list_partition_values(spark, path, day).items()):
-        if _dt.date.fromisoformat(value) >= start_day and value not in written:
+    for value, folder in _dated_folders(spark, path, day).items():
+        if value >= start_day and value.isoformat() not in written:
             files.delete_folder(spark, folder)
     log.info("replaced %s from %s: %d days written", path, start_day, len(written))
     return sorted(written)

@@ -18,12 +18,15 @@ from pathwright.sources import lake
 from pathwright.sources.csv import read_text_csv
 
 DAY = "datepartition"
+#: Errors that mean that a table isn't there.
+NOT_FOUND = {"TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"}
 log = logging.getLogger(__name__)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table or view by (qualified) name; an unknown name raises ``AnalysisException``."""
-    return spark.read.table(name)
+def read_table(spark: SparkSession, name: str, format: str | None = None, **options: str) -> DataFrame:
+    """A table or view by (qualified) name; an unknown name raises ``AnalysisException``. With
+    ``format``, a connector's, ``name`` is what that connector loads, with its ``options``."""
+    return spark.read.format(format).options(**options).load(name) if format else spark.read.table(name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -40,18 +43,22 @@ def read_with_fallback(spark: SparkSession, name: str, csv_path: str) -> tuple[D
         log.info("read %s from the warehouse", name)
         return df, "warehouse"
     except AnalysisException as exc:
+        if exc.getCondition() not in NOT_FOUND:
+            raise
         log.warning("warehouse table %s unavailable (%s); reading %s", name,
                     getattr(exc, "getCondition", lambda: None)() or "analysis error", csv_path)
         return read_text_csv(spark, csv_path), "csv"
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite", day: str = DAY) -> None:
+def write_table(df: DataFrame, name: str, mode: str = "overwrite", day: str = DAY,
+                format: str | None = None, **options: str) -> None:
     """Write a day-partitioned warehouse table, creating it when missing. ``overwrite``
-    (default) replaces the whole table, ``append`` adds rows."""
+    (default) replaces the whole table, ``append`` adds rows. With ``format``, a connector's,
+    ``name`` is where that connector saves, with its ``options``."""
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
-    (lake.cluster_by_day(df, day).write.format("parquet").partitionBy(day)
-        .mode(mode).saveAsTable(name))
+    writer = lake.cluster_by_day(df, day).write.format(format or "parquet").options(**options).partitionBy(day).mode(mode)
+    writer.save(name) if format else writer.saveAsTable(name)
 
 
 def _partition_days(spark: SparkSession, name: str, day: str) -> list[_dt.date]:

@@ -30,9 +30,9 @@ def test_trim_control_strips_tabs_and_line_breaks_only_at_ends(spark):
 
 def test_initials(spark):
     df = spark.createDataFrame(
-        [("Eric", "Tome"), ("", "Rae"), ("cara", None), (" ann", "Ödön")], "f string, l string")
+        [("Nora", "Vik"), ("", "Rae"), ("cara", None), (" ann", "Ödön")], "f string, l string")
     got = [r[0] for r in df.select(text.initials("f", "l")).collect()]
-    assert got == ["ET", "R", None, " Ö"]
+    assert got == ["NV", "R", None, " Ö"]
 
 
 def test_exact_sums_are_cent_exact(spark):

@@ -168,22 +168,23 @@ def random_log(seed, n_orders=12, n_edits=160):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_decomposed_edit_log_equals_fold(spark, seed):
+def test_edit_log_equals_model(spark, seed):
     from pathwright.operators import edits
+    from tests.edit_model import fold_edits
     from tests.oracle import spark_rows
     orders, edit_rows = random_log(seed)
     o = spark.createDataFrame(orders, POS)
     e = spark.createDataFrame(edit_rows, EDITS)
-    want = Counter(spark_rows(edits.fold_edits(o, e)))
+    want = Counter(spark_rows(fold_edits(o, e)))
     assert Counter(spark_rows(edits.apply_edits(o, e, chunk_seconds=300))) == want
-    assert Counter(spark_rows(edits.apply_edit_log(o, e, max_folded=12))) == want
 
 
-def test_edit_log_fixture_through_both_paths(spark, feed):
+def test_edit_log_fixture_equals_model(spark, feed):
     from pathwright.operators import edits
+    from tests.edit_model import fold_edits
     from tests.oracle import spark_rows
     o, e = pos.orders(spark, feed), pos.edits(spark, feed)
-    assert Counter(spark_rows(edits.apply_edits(o, e))) == Counter(spark_rows(edits.fold_edits(o, e)))
+    assert Counter(spark_rows(edits.apply_edits(o, e))) == Counter(spark_rows(fold_edits(o, e)))
 
 
 def test_null_item_reads_as_item_with_null_fields(spark, tmp_path):

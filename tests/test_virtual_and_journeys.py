@@ -31,13 +31,26 @@ def test_rule_matching_example(spark):
     assert all(r.is_virtual and r.rule_id == 1 for r in out)
 
 
-def test_rule_matching_broadcast_and_shuffled_agree(spark):
+def test_one_pass_gives_real_and_virtual_views(spark):
     hits = spark.createDataFrame([hit(i, "product", "add", f"t{i % 3}") for i in range(30)], HIT_SCHEMA)
     rules = spark.createDataFrame([(1, "product", "add", None, ["t1"], "bag"),
                                    (2, "x", "y", [], ["t1", "t2"], "wl")], RULE_SCHEMA)
     a = Counter(tuple(r) for r in virtual.virtual_events(hits, rules).collect())
-    b = Counter(tuple(r) for r in virtual.virtual_events(hits, rules, max_broadcast_pairs=0).collect())
-    assert a == b and sum(a.values()) == 10
+    assert sum(a.values()) == 10
+    apart = virtual.union_real_virtual(hits, virtual.virtual_events(hits, rules, keep_rule_id=False))
+    together = virtual.with_virtual_views(hits, rules)
+    assert together.columns == apart.columns
+    assert Counter(map(tuple, together.collect())) == Counter(map(tuple, apart.collect()))
+
+
+def test_journey_plan_reads_hits_three_times_at_most_and_splits_hot_views(spark, tmp_path):
+    """Hits of one view, which a join by view alone would send to one task."""
+    spark.createDataFrame([hit(i, "product", "add", "t1") for i in range(50)], HIT_SCHEMA).write.parquet(f"{tmp_path}/hits")
+    rules = spark.createDataFrame([(1, "product", "add", None, ["t1"], "bag")], RULE_SCHEMA)
+    plan = journeys.journey_transform(spark.read.parquet(f"{tmp_path}/hits"), rules)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 3
+    on_view = [line for line in plan.splitlines() if "Join" in line and "unique_view_id" in line]
+    assert on_view and all("_chunk" in line for line in on_view)
 
 
 def test_journey_transform_small_session(spark):
