@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
         r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 #: Words or ids that are looked up at a time.
-SLICE = 1 << 21
+SLICE = 1 << 19
 
 
 class Vocabulary:
