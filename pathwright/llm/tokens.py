@@ -90,51 +90,6 @@ def words(text: Column, special: list[str]) -> Column:
     return F.when(has_special, whole).otherwise(split(text))
 
 
-def encode(self, words: list[str]) -> pa.ListArray:
-        """Ids of each word."""
-        ranks = [() if word in self.special else self.bpe.encode_ordinary(word) for word in words]
-        ends = np.cumsum([0, *map(len, ranks)], dtype=np.int32)
-        ids = pa.ListArray.from_arrays(ends, self.id_of_rank[np.fromiter(chain.from_iterable(ranks), np.int64, ends[-1])])
-        if self.special.keys().isdisjoint(words):
-            return ids
-        return pa.array([[self.special[w]] if w in self.special else i for w, i in zip(words, ids.to_pylist())], ids.type)
-
-
-@lru_cache(maxsize=4)
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
-
-
-def words(text: Column, special: list[str]) -> Column:
-    """The words of a text, in order; strings in ``special`` are words of their own."""
-    text = F.coalesce(text, F.lit(""))
-    split = lambda part: F.regexp_extract_all(part, F.lit(WORD), F.lit(0))
-    if not special:
-        return split(text)
-    quoted = "|".join("\\Q" + s + "\\E" for s in special)
-    parts = F.split(text, f"(?={quoted})|(?<={quoted})")
-    has_special = F.lit(False)
-    for s in special:
-        has_special |= F.contains(text, F.lit(s))
-    whole = F.flatten(F.transform(parts, lambda part: F.when(
-        part.isin(special), F.array(part)).otherwise(split(part))))
-    return F.when(has_special, whole).otherwise(split(text))
-
-
-def _encode_distinct(distinct: list[str], path: str) -> pa.ListArray:
-    known = _remembered(path)
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = [w for w in distinct if w not in known]
-    for at in range(0, len(new), 50_000):
-        some = new[at:at + 50_000]
-        for word, done in zip(some, _tokenizer(path).encode_batch_fast(some, add_special_tokens=False)):
-            known[word] = np.array(done.ids, np.int32)
-    ids = [known[w] for w in distinct]
-    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
-
-
 def encode(text: Column, tokenizer: str) -> Column:
     """Ids of a text (``array<int>``), as the tokenizer file ``tokenizer`` gives them without
     added special tokens."""
