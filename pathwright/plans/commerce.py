@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pathwright.functions import money
 from pathwright.functions.dates import seconds_between, utc_date
+from pathwright.operators.asof import latest_before
+from pathwright.operators.journeys import HIT_ORDER, SESSION
 from pathwright.operators.tables import add_audit_time as _stamp
 from pathwright.operators.tables import filter_since as _since
-from pathwright.sources.feeds import SHOP_ORDERS, USER_BRANDS, read_feed
+from pathwright.sources.feeds import PAGE_VIEWS, SHOP_ORDERS, USER_BRANDS, read_feed
 
 PAID_AT = "payment_time_utc"
 APPROX_QUANTILES = (0.5, 0.9, 0.99)
@@ -105,6 +107,24 @@ def approx_payment_delay_quantiles(spark: SparkSession, source_dir: str, quantil
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"), "delay_seconds")
 
 
+def order_journey_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each paid order line with its buyer's last session before the order: its id, the last page
+    seen, the page where it began, and the seconds from the last hit to the order. Lines of guests
+    and of buyers without an earlier hit stay, with these columns NULL."""
+    hits = read_feed(spark, source_dir, PAGE_VIEWS)
+    bought = paid(order_lines_dedup(spark, source_dir)).select("order_id", "product_id", "user_id", "created_time_utc", "gmv")
+    touched = latest_before(bought, "created_time_utc", hits, [*HIT_ORDER, SESSION, "page_type"], "user_id", "_touch")
+    entries = hits.groupBy(F.col(SESSION).alias("_session")).agg(
+        F.min_by("page_type", F.struct(*HIT_ORDER)).alias("_entry"))
+    # Lines without a session get keys of their own, which match nothing, so they stay spread out.
+    session = F.col("_touch")[SESSION]
+    alone = F.concat(F.lit("none "), F.xxhash64("order_id", "product_id", "created_time_utc").cast("string"))
+    return touched.join(entries, F.coalesce(session, alone) == F.col("_session"), "left").select(
+        *bought.columns, session.alias(SESSION), F.col("_touch.page_type").alias("last_page"),
+        F.when(session.isNotNull(), F.col("_entry")).alias("entry_page"),
+        seconds_between("_touch.event_ts", "created_time_utc").alias("seconds_before"))
+
+
 def publish_clean_lines(spark: SparkSession, source_dir: str, dest_path: str) -> DataFrame:
     """Write the cleaned order lines to a day-partitioned lake table, replacing the feed's days
     there; returns the table."""

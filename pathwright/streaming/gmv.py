@@ -8,26 +8,41 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pathwright.functions import money
+from pathwright.sources import files
+
+#: Each micro-batch writes its result to a folder ``version=<batch id>``.
+VERSION = "version"
+#: Versions that a running stream leaves for readers that still use them.
+KEPT_VERSIONS = 3
 
 
 def paid_gmv_stream(spark: SparkSession, source_path: str, schema: StructType, result_path: str,
                     checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Start a stream that reads order-line files from ``source_path`` and keeps the running
     paid GMV per country as stored. The aggregate lives in Spark's fault-tolerant state store
-    (exact decimal sums); each micro-batch rewrites the small result table at ``result_path``
-    from the full state, so replays and restarts are harmless."""
+    (exact decimal sums). Each micro-batch writes the whole small result as a new version under
+    ``result_path``, so readers always find a complete one; a replayed batch replaces its own."""
     lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
              .parquet(source_path))
     running = (lines.where(F.col("payment_time_utc").isNotNull())
                .groupBy("country").agg(F.sum(money.cents("gmv")).alias("_gmv")))
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("country", F.col("_gmv").cast("double").alias("gmv")) \
-             .write.mode("overwrite").parquet(result_path)
+        version = f"{result_path}/{VERSION}={batch_id}"
+        batch.select("country", F.col("_gmv").cast("double").alias("gmv")).write.mode("overwrite").parquet(version)
+        written.append(version)
+        if len(written) > KEPT_VERSIONS:
+            files.delete_folder(spark, written.pop(0))
 
     return (running.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).start())
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+    """The latest complete version of the result."""
+    versions = files.list_partition_values(spark, result_path, VERSION)
+    complete = [int(v) for v, folder in versions.items() if files.exists(spark, f"{folder}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no complete result under {result_path} yet")
+    return spark.read.parquet(versions[str(max(complete))])

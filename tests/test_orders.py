@@ -194,3 +194,8 @@ def test_null_item_reads_as_item_with_null_fields(spark, tmp_path):
     upd = {r.item_pos: (r.size, r.variant) for r in pos.item_update_field(spark, feed).collect()}
     assert upd == {1: ("Large", "Thin"), 2: ("Small", "Thin")}
     assert [r.options for r in pos.item_remove_option(spark, feed).collect()] == [None, None]
+
+
+def test_revenue_before_and_after_edits(spark, feed):
+    got = [tuple(r) for r in pos.edited_order_revenue(spark, feed).collect()]
+    assert got == [(dt.date(2026, 3, 1), 4, 3, Decimal("60.00"), Decimal("78.00"))]

@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -20,6 +21,14 @@ def land(df, folder, days):
         df.where(F.col("datepartition") == F.lit(day)).coalesce(1).write.parquet(f"{folder}/{day}")
 
 
+def forget_last_commit(checkpoint):
+    """Leave a stream's progress as after a crash between a batch's output and its commit."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def test_paid_gmv_stream_survives_restart(spark, tmp_path):
     rng = random.Random(5)
     rows = [(f"O{i}", T0, "p", None, None, rng.choice(["DE", "de", None]), rng.choice([1.25, 2.5, None]),
@@ -28,11 +37,12 @@ def test_paid_gmv_stream_survives_restart(spark, tmp_path):
     lines = spark.createDataFrame(rows, LINES)
     days = sorted({r[-1] for r in rows})
     root = str(tmp_path)
-    for chunk in (days[:2], days[2:]):
+    for chunk in (days[:2], days[2:], []):
         land(lines, f"{root}/in", chunk)
         q = gmv_stream.paid_gmv_stream(spark, f"{root}/in/*", lines.schema, f"{root}/out", f"{root}/ckpt")
         q.processAllAvailable()
         q.stop()
+        forget_last_commit(f"{root}/ckpt")
     got = Counter(tuple(r) for r in gmv_stream.read_result(spark, f"{root}/out").collect())
     want = Counter(tuple(r) for r in paid_orders_gmv_of(lines).collect())
     assert got == want
@@ -63,12 +73,13 @@ def test_journey_stream_equals_batch_journey(spark, tmp_path):
     rules = spark.createDataFrame([(1, "product", "add", ["quick_add"], ["trk-web"], "bag")], RULE_SCHEMA)
     days = sorted(r[0] for r in hits.select("datepartition").distinct().collect())
     root = str(tmp_path)
-    for chunk in (days[:2], days[2:]):
+    for chunk in (days[:2], days[2:], []):
         land(hits, f"{root}/in", chunk)
         q = journey_stream.start(spark, f"{root}/in/*", hits.schema, rules, f"{root}/out", f"{root}/state",
                                  f"{root}/ckpt")
         q.processAllAvailable()
         q.stop()
+        forget_last_commit(f"{root}/ckpt")
     want_df = journeys.journey_transform(hits, rules)
     got_df = journey_stream.read_journey(spark, f"{root}/out", want_df.columns)
     assert Counter(map(tuple, got_df.collect())) == Counter(map(tuple, want_df.collect()))
