@@ -1,6 +1,7 @@
 """The operators' decisions applied to tables of documents, whose columns all stay.
 
-Rows that share a key share a verdict, NULL keys too. A column ``n_chars`` follows changed texts.
+Every row is judged by its own text, also if it has no key or shares it with other rows. A column
+``n_chars`` follows changed texts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from pathwright.sources.storage import stored
+
 from . import exact, near, quality, secrets
 
 
@@ -21,11 +24,19 @@ def _free(documents: DataFrame, name: str) -> str:
     return name
 
 
-def _chosen(documents: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Documents whose key is in ``keys``, one row for each."""
-    other = _free(documents, "chosen")
-    keys = keys.select(F.col(key).alias(other))
-    return documents.join(keys, F.col(key).eqNullSafe(F.col(other)), "left_semi").dropDuplicates([key])
+def _numbered(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and the name of that column. They are stored, since
+    rows that are computed anew can get other numbers."""
+    row = _free(documents, "row_number")
+    return stored(documents.withColumn(row, F.monotonically_increasing_id())), row
+
+
+def _one_of_each(documents: DataFrame, row: str, groups: DataFrame, *order: Column) -> DataFrame:
+    """The first document, by ``order``, of each group. ``groups`` holds ``of``, the number of a
+    row, and ``group``."""
+    places = documents.select(F.col(row).alias("of"), F.struct(*order, F.col(row).alias("row")).alias("place"))
+    first = places.join(groups, "of").groupBy("group").agg(F.min("place").alias("first")).select(F.col("first.row").alias(row))
+    return documents.join(first, row, "left_semi")
 
 
 def _with_text(documents: DataFrame, text: Column) -> DataFrame:
@@ -46,23 +57,28 @@ def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([cut(*both) for both in zip(text, lines)], dtype=object)
 
 
-def good_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+def good_documents(documents: DataFrame) -> DataFrame:
     """Documents that pass the quality rules, without lines that their source repeats."""
-    of, lines = _free(documents, "judged"), _free(documents, "removed_lines")
-    kept = quality.judge(documents, key).where("kept").select(F.col(key).alias(of), F.col("removed_lines").alias(lines))
-    joined = documents.join(kept.dropDuplicates([of]), F.col(key).eqNullSafe(F.col(of)))
+    numbered, row = _numbered(documents)
+    lines = _free(documents, "removed_lines")
+    kept = quality.judge(numbered, row).where("kept").select(row, F.col("removed_lines").alias(lines))
     # Spark repeats a deterministic function in each expression that uses its result.
-    return _with_text(joined, _without_lines.asNondeterministic()("text", lines)).select(*documents.columns)
+    return _with_text(numbered.join(kept, row), _without_lines.asNondeterministic()("text", lines)).select(*documents.columns)
 
 
 def distinct_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One document of each group of equal texts."""
-    return _chosen(documents, exact.group_equal(documents, key).where("kept"), key)
+    """One document of each group of equal texts: the longest original, then the smallest key."""
+    numbered, row = _numbered(documents)
+    groups = exact.group_equal(numbered, row).select(F.col(row).alias("of"), F.col("keep_id").alias("group"))
+    longest = -F.length(F.coalesce("text", F.lit("")))
+    return _one_of_each(numbered, row, groups, longest, F.col(key)).select(*documents.columns)
 
 
 def dissimilar_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """One document, that with the smallest key, of each class of near duplicates."""
-    return _chosen(documents, near.near_duplicates(documents, key).where(F.col("class_id").eqNullSafe(F.col(key))), key)
+    numbered, row = _numbered(documents)
+    groups = near.near_duplicates(numbered, row).select(F.col(row).alias("of"), F.col("class_id").alias("group"))
+    return _one_of_each(numbered, row, groups, F.col(key)).select(*documents.columns)
 
 
 def documents_without_secrets(documents: DataFrame) -> DataFrame:

@@ -33,6 +33,17 @@ def test_each_stage_keeps_columns_and_clean_documents(spark, data_dir):
     assert {r[0] for r in packed.select("doc_id").collect()} == seen["secret scan"].keys()
 
 
+def test_documents_without_a_key_of_their_own_stay(spark):
+    """Made-up texts that differ, one with a copy, under missing and repeated keys."""
+    prose = lambda i: " ".join(f"word{i}x{k}" for k in range(80))
+    rows = [(None, prose(i)) for i in range(5)] + [(7, prose(i)) for i in range(5, 9)] + [(None, prose(0)), (None, "too short"), (7, "short")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s")).repartition(3)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        documents = stage(spark, documents, None)
+        left = sorted((r["doc_id"] or 0, r["text"]) for r in documents.collect())
+        assert left == sorted((k or 0, text) for k, text in rows[:10 if name == "quality rules" else 9]), name
+
+
 def test_run(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001").where("batch is not null").count() > 100
 
