@@ -25,7 +25,8 @@ BASE = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-KEY = ("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40)
+#: ``=`` may stand before a key, as in ``NAME=value``, but not after one.
+KEY = ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40)
 ENDPOINT = ("endpoint", r"https?://[A-Za-z0-9.-]+[^\s\"'<>]*", 0, 8)
 KINDS = [*(name for name, *_ in BASE), KEY[0], ENDPOINT[0]]
 #: Characters between parts that belong together.
