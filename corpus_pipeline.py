@@ -35,7 +35,7 @@ def secret_scan(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 def training_batches(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into batches with little padding."""
-    return packing.pack(documents)
+    return packing.pack_tokens(documents)
 
 
 STAGES = [

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pathwright.sources.storage import stored
 
+from . import tokens
 from .numbering import number_within
 
 
@@ -73,3 +74,10 @@ def pack(documents: DataFrame, key: str = "doc_id", length: Column | None = None
     columns = [F.col("row").alias(key), "sequence", "start", "n_tokens", "padded_length"]
     return placed.select(*columns, F.floor(F.col("place") / per_batch).alias("batch")).unionByName(
         sequences.where("n_tokens = 0").select(*columns, F.lit(None).cast("long").alias("batch")))
+
+
+def pack_tokens(documents: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
+    """``pack`` by the tokens that the tokenizer file ``tokenizer`` makes of each text."""
+    # Stored, so that the texts are encoded once.
+    counted = stored(documents.select(key, F.size(tokens.encode(F.col(text), tokenizer or tokens.default_file())).alias("length")))
+    return pack(counted, key, F.col("length"), **limits)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document; digests tell whether ids and texts are right."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or tokens.default_file()
     ids = table(spark, folder, "documents").select("doc_id", tokens.encode(F.col("text"), tokenizer).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), tokens.ids_digest(F.col("ids")).alias("ids_sha256"),
                       F.sha2(tokens.decode(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"))
@@ -33,9 +31,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact.group_equal(table(spark, folder, "documents"))
 
 
-def training_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document into batches of 65,536 padded words."""
-    return packing.pack(table(spark, folder, "documents"))
+def training_batches(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack every document into batches of 65,536 padded tokens."""
+    return packing.pack_tokens(table(spark, folder, "documents"), tokenizer)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ NULL texts count as empty; empty texts have no ids.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -69,6 +70,11 @@ class Vocabulary:
         return pa.array([[self.special[w]] if w in self.special else i for w, i in zip(words, ids.to_pylist())], ids.type)
 
 
+def default_file() -> str:
+    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @lru_cache(maxsize=4)
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
