@@ -29,12 +29,19 @@ LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: Elements whose content is no text, and those that hold page furniture.
 SILENT = {"script", "style", "template", "noscript", "head", "svg", "iframe", "object", "select", "textarea", "button", "title"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
-#: Words in a class, id or role that mark furniture.
-FURNITURE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation",
-    "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
-    "sponsored", "subscribe", "widget"}
+#: Furniture that can wrap a whole page, article included.
+WRAPPERS = {"header", "form"}
+#: Names that say where an element stands. Only a whole class, id or role counts: others that hold
+#: such a word, like ``has-sidebar`` or ``page-header``, mostly belong to the content.
+LAYOUT_NAMES = {"banner", "breadcrumb", "breadcrumbs", "footer", "header", "menu", "nav", "navbar", "navigation", "sidebar", "widget"}
+#: What may stand beside them in a name without changing what it says.
+SITE_WORDS = {"area", "bottom", "left", "main", "primary", "right", "secondary", "site", "top", "widgets"}
+#: Words for what is never part of an article, also within a longer name.
+FOREIGN_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "consent", "cookie", "cookies", "disqus", "modal",
+    "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing", "social", "sponsor", "sponsored", "subscribe"}
+#: Names with these words tell what an element has or allows, not what it is.
+STATE_WORDS = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled", "free"}
 #: Their content isn't markup.
 RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -43,19 +50,39 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: What an opening tag ends if it is open; every other block ends a paragraph.
 ENDS = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "tr": {"p", "tr", "td", "th"},
         "td": {"p", "td", "th"}, "th": {"p", "td", "th"}}
-ARTICLE, OPEN, DROPPED = 2, 1, 0
+#: An article inside dropped furniture counts, one inside closed elements doesn't.
+ARTICLE, OPEN, DROPPED, CLOSED = 2, 1, 0, -1
+
+
+def _named(attributes: str) -> int:
+    """What the class, id and role of an element say about its content."""
+    place = OPEN
+    for m in LABEL.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if words & STATE_WORDS:
+                continue
+            if words & FOREIGN_WORDS:
+                return CLOSED
+            if words & LAYOUT_NAMES and words <= LAYOUT_NAMES | SITE_WORDS:
+                place = DROPPED
+    return place
 
 
 def _place(tag: str, attributes: str, around: int) -> int:
     """Where the content of an element stands, given where the element stands."""
-    if around == DROPPED or tag in SILENT:
-        return DROPPED
-    labels = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if labels & FURNITURE_WORDS and tag not in {"html", "body", "main"}:
-        return DROPPED
+    if around == CLOSED or tag in SILENT:
+        return CLOSED
+    named = OPEN if tag in {"html", "body", "main"} else _named(attributes)
+    if named == CLOSED:
+        return CLOSED
+    if tag in {"article", "main"}:
+        return ARTICLE
+    if named == DROPPED or around == DROPPED:
+        return DROPPED if tag not in FURNITURE - WRAPPERS else CLOSED
     if tag in FURNITURE:  # an article has a header of its own, with its title
-        return ARTICLE if tag == "header" and around == ARTICLE else DROPPED
-    return ARTICLE if tag in {"article", "main"} else around
+        return ARTICLE if tag == "header" and around == ARTICLE else DROPPED if tag in WRAPPERS else CLOSED
+    return around
 
 
 def lines(html: str) -> tuple[list[str], list[str]]:
@@ -80,7 +107,7 @@ def lines(html: str) -> tuple[list[str], list[str]]:
             return
 
     while m := TOKEN.search(html, at):
-        if not stack or stack[-1][1]:
+        if not stack or stack[-1][1] > DROPPED:
             words.append(html[at:m.start()])
         at = m.end()
         if not m[2]:
@@ -99,7 +126,7 @@ def lines(html: str) -> tuple[list[str], list[str]]:
             if tag not in INLINE:
                 end(ENDS.get(tag, {"p"}), INLINE)
             stack.append((tag, _place(tag, m[3], stack[-1][1] if stack else OPEN)))
-    if not stack or stack[-1][1]:
+    if not stack or stack[-1][1] > DROPPED:
         words.append(html[at:])
     close()
     return found[ARTICLE], found[OPEN]
