@@ -1,8 +1,8 @@
 """Near duplicates: a join of texts by the Jaccard similarity of their five-word runs.
 
-A MinHash LSH forest finds candidates. Each tree is a trie of signatures: texts whose signatures
-begin alike meet in one branch. Matched prefixes start at full depth and are shortened until the
-forest finds a pair at the threshold with the target recall. Branches that hold the same texts in
+MinHash banding finds candidates. Each tree has signatures of its own, and texts whose signatures
+begin alike meet in one branch. The prefix that must agree has one length for all texts: the longest
+at which a pair at the threshold meets with the target recall. Branches that hold the same texts in
 several trees are looked at once. All texts of a branch are then compared by their whole sets of
 runs, so only true links count.
 
