@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact, extraction, near, packing, passages, quality, secrets, sharding, tokens
+from . import chat, exact, extraction, lines, near, packing, passages, quality, secrets, sharding, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that a document shares with an earlier one."""
     return passages.shared_passages(table(spark, folder, "documents"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that at least three documents share, but for one document each."""
+    left = lines.drop_shared_lines(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
