@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact, extraction, lines, near, packing, passages, quality, secrets, sharding, tokens
+from . import chat, exact, extraction, lines, near, packing, passages, quality, repair, secrets, sharding, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,19 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that at least three documents share, but for one document each."""
     left = lines.drop_shared_lines(table(spark, folder, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations, with digests of the repaired ones. ``conversations`` lists all keys, so
+    that those without turns are reported too."""
+    audits, repaired = repair.repair(turns)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    parts = repaired.where(F.size("turns") > 0).select("conv_id", F.struct("place", said.alias("said")).alias("part"))
+    whole = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list("part")).alias("parts")).select(
+        F.col("conv_id").alias("of"), F.array_join(F.transform("parts", lambda p: p["said"]), "\n").alias("said"))
+    named = audits.withColumnRenamed("conv_id", "audited")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conversations.select("conv_id").distinct().join(named, F.col("conv_id").eqNullSafe(F.col("audited")), "left")
+            .join(whole, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+            .select("conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce("said", F.lit("")).cast("binary"), 256).alias("repaired_sha256")))
