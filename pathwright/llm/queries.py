@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact, extraction, lines, near, packing, passages, quality, repair, secrets, sharding, tokens
+from . import alignment, chat, exact, extraction, lines, near, packing, passages, quality, repair, secrets, sharding, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,9 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
             .join(whole, F.col("conv_id").eqNullSafe(F.col("of")), "left")
             .select("conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
                     F.sha2(F.coalesce("said", F.lit("")).cast("binary"), 256).alias("repaired_sha256")))
+
+
+def token_alignment(spark: SparkSession, folder: str, files: tuple[str, str] | None = None) -> DataFrame:
+    """Align the tokens that two tokenizers make of every document."""
+    found = alignment.align_tokens(table(spark, folder, "documents"), files or alignment.default_files())
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -13,7 +13,7 @@ A conversation can hold any share of all turns. Turns are sorted over the cluste
 its range into pieces of ``PIECE`` turns. Where a conversation continues in another piece, the search
 runs for each role that may come before and after it, and the pieces are joined by these.
 
-Turns are ordered by ``turn`` (NULL first), then by role and a hash of the text. NULL roles and texts
+Turns are ordered by ``turn`` (NULL first), then by role and text (its first 64 code points and a hash). NULL roles and texts
 count as empty, and the turns without a conversation key form one conversation.
 """
 
@@ -207,7 +207,7 @@ def repair(turns: DataFrame, key: str = "conv_id", piece: int = PIECE) -> tuple[
     parts: the key, ``place``, which orders them, and ``turns``, a list of roles and texts."""
     text = F.coalesce("text", F.lit(""))
     rows = turns.select(F.col(key).alias("conversation"), F.col("turn").cast("long").alias("turn"),
-                        F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), F.xxhash64(text).alias("tie"))
+                        F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), F.struct(F.left(text, F.lit(64)), F.xxhash64(text)).alias("tie"))
     again = F.row_number().over(Window.partitionBy("conversation", "role", "text").orderBy("turn")) > 1
     order = ["conversation", "turn", "role", "tie", "seen"]
     dealt = (rows.withColumn("seen", again).repartitionByRange(*order).sortWithinPartitions(*order)
