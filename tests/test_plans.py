@@ -1,6 +1,7 @@
 """Plan shape: work stays in the JVM, filters reach the scan, deals are totalled before joins."""
 
 import os
+import re
 
 import pytest
 
@@ -53,17 +54,20 @@ def test_top_customers_limits_before_the_shuffle(spark, sf):
                                 clickstream.journey_transform, clickstream.page_transition_counts,
                                 clickstream.transform_chain])
 def test_no_window_over_whole_sessions(spark, sf, fn):
-    """Hit-level windows are cut by time chunk, so a hot session never lands in one task; the
-    only window keyed by the session alone runs over the per-chunk stitch table."""
-    import re
-    windows = re.findall(r"Window \[(.*)\], \[([^\]]*)\], \[", plan(fn(spark, sf)))
+    """Hit-level windows are cut by time chunk, so a hot session never lands in one task. A window
+    keyed by whole sessions or views reads rows of which each chunk has one."""
+    nodes = [line.lstrip(" :+-") for line in plan(fn(spark, sf)).splitlines()]
+    keys = lambda node: re.search(r"\], \[([^\]]*)\], \[", node)[1]
+    windows = [k for k, node in enumerate(nodes) if node.startswith("Window [")]
     assert windows
-    for exprs, keys in windows:
-        names = [k.split("#")[0].strip() for k in keys.split(",")]
-        if names == ["session_final_id"]:
-            assert "_first" in exprs
+    for k in windows:
+        if "_chunk" in keys(nodes[k]):
+            continue
+        below = next(i for i in range(k + 1, len(nodes)) if not nodes[i].startswith(("Sort [", "Exchange", "Project")))
+        if re.match(r"Filter \(_we\d+#\d+ = 1\)", nodes[below]):  # the first row of each group of the next window
+            assert nodes[below + 1].startswith("Window [row_number()") and "_chunk" in keys(nodes[below + 1])
         else:
-            assert "_chunk" in names
+            assert re.match(r"\w*Aggregate\(keys?=\[[^\]]*_chunk#", nodes[below])
 
 
 def test_hot_session_is_split_across_window_partitions(spark, data_dir):
