@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pathwright.functions import flags
 from pathwright.functions.dates import day_range, partition_id, seconds_between, utc_date
-from pathwright.operators import journeys, sessions, virtual
+from pathwright.operators import journeys, lateness, sessions, virtual
 from pathwright.operators.journeys import HIT_ORDER, JOURNEY_ORDER, SESSION, VIEW
 from pathwright.operators.tables import add_row_id
 from pathwright.sources.feeds import PAGE_MAPPING, PAGE_VIEWS, USER_BRANDS, VIRTUAL_PAGE_RULES, read_feed
@@ -378,3 +378,9 @@ def brand_journey_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if("_listing").alias("listing_sessions"),
         F.count_if("_product").alias("product_sessions"),
         F.count_if("_bag").alias("bag_sessions"))
+
+
+def late_hit_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day: journey rows whose next page changed because of hits that landed later, and
+    after how many days the last change came, to size the rebuild window of incremental loads."""
+    return lateness.late_hit_impact(hits(spark, source_dir), rules(spark, source_dir))
