@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pathwright.llm import filters, packing
-from pathwright.sources.storage import stored
+from pathwright.sources.storage import Workspace
 
 
 def quality_rules(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The training batches of all documents in ``folder``."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    """The training batches of all documents in ``folder``. What a stage keeps is stored until the
+    next one is complete."""
+    documents, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for _, stage in STAGES[:-1]:
-        documents = stored(stage(spark, documents, folder))
+        space = Workspace(spark)
+        documents = space.table(stage(spark, documents, folder))
+        if before:
+            before.close()
+        before = space
     return STAGES[-1][1](spark, documents, folder)

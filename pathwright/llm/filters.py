@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pathwright.sources.storage import stored
-
 from . import exact, near, quality, secrets
+from .numbering import number_rows
 
 
 def _free(documents: DataFrame, name: str) -> str:
@@ -25,10 +24,9 @@ def _free(documents: DataFrame, name: str) -> str:
 
 
 def _numbered(documents: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a number for each row, and the name of that column. They are stored, since
-    rows that are computed anew can get other numbers."""
+    """The documents with a number for each row, and the name of that column."""
     row = _free(documents, "row_number")
-    return stored(documents.withColumn(row, F.monotonically_increasing_id())), row
+    return number_rows(documents, row), row
 
 
 def _one_of_each(documents: DataFrame, row: str, groups: DataFrame, *order: Column) -> DataFrame:

@@ -1,10 +1,24 @@
-"""Gapless numbers within groups of any size, without sorting a group in one task."""
+"""Numbers for rows: different ones for all rows, or gapless ones within groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathwright.sources.storage import stored
+
+
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, a number that no other row has and that stays the same when rows are computed anew.
+
+    A row read from a file is known by its file and its place there: a 64-bit hash of the path, changed
+    in its lowest bits by the place. Among a million files with 100,000 rows each, the chance that any
+    two rows share a number is below 1 %. Other rows are numbered and stored.
+    """
+    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        return rows.select("*", F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index")).alias(name))
+    return stored(rows.withColumn(name, F.monotonically_increasing_id()))
+
 
 def number_within(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each ``group``.
