@@ -10,7 +10,7 @@ import datetime as _dt
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pathwright.functions.dates import parse_iso_date
@@ -89,6 +89,26 @@ def drop_partitions(spark: SparkSession, name: str, start, end=None, day: str =
     return [d.isoformat() for d in doomed]
 
 
+def replace_days(df: DataFrame, name: str, days: list[_dt.date | None], day: str = DAY) -> None:
+    """Make a day-partitioned catalog table hold, for each of ``days`` (None: rows without a day),
+    exactly the rows of ``df``. Days that ``df`` has change in one commit; the others are dropped."""
+    spark = df.sparkSession
+    seen = Observation("published_days")
+    batch = lake.cluster_by_day(df.select(spark.read.table(name).columns), day).observe(
+        seen, F.collect_set(F.coalesce(F.col(day).cast("string"), F.lit(lake.NO_DAY))).alias("days"))
+    # Inserts take this mode from the session only.
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        batch.write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    gone = [d for d in days if (lake.NO_DAY if d is None else d.isoformat()) not in seen.get["days"]]
+    if gone:
+        specs = ", ".join(f"PARTITION ({day} = {'NULL' if d is None else f"DATE'{d.isoformat()}'"})" for d in gone)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+
+
 def sync_from_lake(spark: SparkSession, lake_path: str, name: str, start, end=None,
                    day: str = DAY) -> int:
     """Publish lake days ``start``..``end`` to the warehouse: resolve the lake rows of the
