@@ -11,7 +11,9 @@ from pathwright.operators.asof import latest_before
 from pathwright.operators.journeys import HIT_ORDER, SESSION
 from pathwright.operators.tables import add_audit_time as _stamp
 from pathwright.operators.tables import filter_since as _since
+from pathwright.sources import drift, lake, staging
 from pathwright.sources.feeds import PAGE_VIEWS, SHOP_ORDERS, USER_BRANDS, read_feed
+from pathwright.sources.storage import Workspace
 
 PAID_AT = "payment_time_utc"
 APPROX_QUANTILES = (0.5, 0.9, 0.99)
@@ -128,8 +130,24 @@ def order_journey_attribution(spark: SparkSession, source_dir: str) -> DataFrame
 def publish_clean_lines(spark: SparkSession, source_dir: str, dest_path: str) -> DataFrame:
     """Write the cleaned order lines to a day-partitioned lake table, replacing the feed's days
     there; returns the table."""
-    from pathwright.sources import lake
-
     days = [r[0] for r in lines(spark, source_dir).select("datepartition").distinct().collect()]
     lake.replace_days(order_lines_dedup(spark, source_dir), dest_path, days)
     return lake.read_lake(spark, dest_path)
+
+
+def merge_lines(batch: DataFrame, path: str) -> list[str | None]:
+    """Merge new order lines into the stored, cleaned order table (see ``clean_order_lines``): lines that
+    are stored already change nothing, and a paid version takes the place of its unpaid line, whichever
+    came first. Only days that change are written; returns them. Merging a batch again changes
+    nothing, and a rerun completes a stopped run."""
+    spark = batch.sparkSession
+    changed = [step[0] for step in staging.complete(spark, path)]
+    days = [r[0] for r in batch.select(lake.DAY).distinct().collect()]
+    known = lake.read_lake(spark, path, batch.schema).where(F.coalesce(F.col(lake.DAY).isin([d for d in days if d]), F.lit(None in days)))
+    with Workspace(spark) as space:
+        merged = space.table(clean_order_lines(known.select(batch.columns).unionByName(batch)))
+        touched = drift.differing_days(known.select(batch.columns), merged)
+        if touched:
+            rows = drift.of_days(merged, touched)
+            changed += [step[0] for step in staging.replace(rows, path, [[d and d.isoformat(), 1] for d in touched])]
+    return changed

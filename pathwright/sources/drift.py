@@ -30,7 +30,8 @@ def fingerprint(columns: list[str]) -> Column:
     return F.struct(*(s.alias(f"s{k}") for k, s in enumerate(sums)))
 
 
-def _of_days(rows: DataFrame, days: list[_dt.date | None], day: str) -> DataFrame:
+def of_days(rows: DataFrame, days: list[_dt.date | None], day: str = DAY) -> DataFrame:
+    """The rows of some days; None stands for rows without a day."""
     dated = F.col(day).isin([d for d in days if d is not None])
     return rows.where(dated | F.col(day).isNull() if None in days else dated)
 
@@ -63,7 +64,7 @@ def repair(rows: DataFrame, table: str, day: str = DAY) -> DataFrame:
     stopped is completed by the next, which finds the days that still differ."""
     copy = warehouse.read_table(rows.sparkSession, table)
     days = differing_days(rows, copy, day)
-    report = stored(differences(_of_days(rows, days, day), _of_days(copy, days, day), day))
+    report = stored(differences(of_days(rows, days, day), of_days(copy, days, day), day))
     if days:
-        warehouse.replace_days(_of_days(rows, days, day), table, days, day)
+        warehouse.replace_days(of_days(rows, days, day), table, days, day)
     return report

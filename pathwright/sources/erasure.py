@@ -1,56 +1,27 @@
-"""Deletion of single rows from partitioned Parquet tables.
-
-Only partitions that hold such rows are rewritten. What is to stay of them is staged inside the
-table's folder first, where readers don't look, together with a plan that lists the partitions. A run
-that stops before the plan is written has changed nothing; one that stops later is completed by the
-next, from the staged rows, so no row that is to stay can get lost.
-"""
+"""Deletion of single rows from partitioned Parquet tables. Only partitions that hold such rows are
+rewritten, and a stopped run is completed by the next (see ``staging``)."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathwright.sources import files, lake
-
-STAGING = "_erasure"
-
-
-def _publish(spark: SparkSession, path: str, partition: str) -> list[tuple[str | None, int, int]]:
-    """Replace the partitions of a complete plan by their staged rows. Returns the plan."""
-    staging = f"{path}/{STAGING}"
-    plan = [tuple(p) for p in json.loads(files.read_text(spark, f"{staging}/plan.json"))]
-    if any(kept for _, _, kept in plan):
-        rows = spark.read.schema(lake.table_schema(spark, path)).parquet(f"{staging}/rows")
-        (rows.hint("rebalance", partition).write.partitionBy(partition).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(path))
-    folders = files.list_partition_values(spark, path, partition)
-    for value, _, kept in plan:
-        if not kept and (name := lake.NO_DAY if value is None else value) in folders:
-            files.delete_folder(spark, folders[name])
-    files.delete_folder(spark, staging)
-    return plan
+from pathwright.sources import lake, staging
 
 
 def erase(spark: SparkSession, path: str, wanted: DataFrame, key: str, partition: str = lake.DAY) -> list[tuple[str | None, int, int]]:
     """Delete the rows whose ``key`` equals one in ``wanted``; rows with a NULL key stay. Returns, for
     each partition that lost rows, its value as text, the rows deleted and the rows left."""
-    path = path.rstrip("/")
-    staging = f"{path}/{STAGING}"
-    done = _publish(spark, path, partition) if files.exists(spark, f"{staging}/plan.json") else []
+    plan = staging.complete(spark, path, partition)
     table = lake.read_lake(spark, path)
     listed = wanted.select(key).distinct()
     value = F.col(partition).cast("string")
     # One row per partition at most.
     hit = {r[0]: r[1] for r in table.join(listed, key, "left_semi").groupBy(value.alias("p")).count().collect()}
-    if not hit:
-        return done
-    named = value.isin([v for v in hit if v is not None])
-    touched = table.where(named | F.col(partition).isNull() if None in hit else named)
-    totals = {r[0]: r[1] for r in touched.groupBy(value.alias("p")).count().collect()}
-    touched.join(listed, key, "left_anti").select(table.columns).write.mode("overwrite").parquet(f"{staging}/rows")
-    plan = [(v, n, totals[v] - n) for v, n in sorted(hit.items(), key=str)]
-    files.write_text(spark, f"{staging}/plan.json", json.dumps(plan))
-    return done + _publish(spark, path, partition)
+    if hit:
+        named = value.isin([v for v in hit if v is not None])
+        touched = table.where(named | F.col(partition).isNull() if None in hit else named)
+        totals = {r[0]: r[1] for r in touched.groupBy(value.alias("p")).count().collect()}
+        kept = touched.join(listed, key, "left_anti").select(table.columns)
+        plan += staging.replace(kept, path, [[v, totals[v] - n, n] for v, n in sorted(hit.items(), key=str)], partition)
+    return [(value, gone, left) for value, left, gone in plan]

@@ -46,7 +46,7 @@ def table_schema(spark: SparkSession, path: str) -> StructType | None:
     return spark.read.option("mergeSchema", True).parquet(path).schema
 
 
-def _record_schema(spark: SparkSession, path: str, batch_schema: StructType, day: str) -> None:
+def record_schema(spark: SparkSession, path: str, batch_schema: StructType, day: str) -> None:
     """Remember the table's schema after a committed write: the known columns plus any new
     ones, the day column last (where a partitioned read puts it)."""
     known = table_schema(spark, path) or StructType([])
@@ -93,7 +93,7 @@ def cluster_by_day(df: DataFrame, day: str = DAY) -> DataFrame:
 def append_partitioned(df: DataFrame, path: str, day: str = DAY) -> None:
     """Append rows, one sub-folder per day; never overwrites."""
     cluster_by_day(df, day).write.partitionBy(day).mode("append").parquet(path)
-    _record_schema(df.sparkSession, path, df.schema, day)
+    record_schema(df.sparkSession, path, df.schema, day)
 
 
 def check_compatible(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -131,7 +131,7 @@ def replace_days(df: DataFrame, path: str, days: list[_dt.date | None], day: str
         F.coalesce(F.col(day).cast("string"), F.lit(NO_DAY))).alias("days"))
     (batch.write.partitionBy(day).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(path))
-    _record_schema(spark, path, df.schema, day)
+    record_schema(spark, path, df.schema, day)
     folders = files.list_partition_values(spark, path, day)
     for value in {NO_DAY if d is None else d.isoformat() for d in days} - set(seen.get["days"]):
         if value in folders:
@@ -177,7 +177,7 @@ def replace_since(spark: SparkSession, df: DataFrame, path: str, start, day: str
     (batch.write.partitionBy(day).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(path))
     written = set(observed.get.get("days") or [])
-    _record_schema(spark, path, df.schema, day)
+    record_schema(spark, path, df.schema, day)
     for value, folder in _dated_folders(spark, path, day).items():
         if value >= start_day and value.isoformat() not in written:
             files.delete_folder(spark, folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
 from pathwright.plans import feed_load, privacy
-from pathwright.sources import drift, erasure, files, lake, warehouse
+from pathwright.sources import drift, erasure, files, lake, staging, warehouse
 
 SCHEMA = "id long, user_id string, note string, datepartition date"
 day = lambda n: dt.date(2026, 3, n)
@@ -72,7 +72,7 @@ def test_erasure_rewrites_only_days_with_such_rows(spark, table):
     after = day_files(path)
     assert after["datepartition=2026-03-09"] == before["datepartition=2026-03-09"] and "datepartition=2026-03-08" not in after
     assert privacy.erase_visitors(spark, {"t": (path, "datepartition")}, wanted).isEmpty()
-    assert not files.exists(spark, f"{path}/{erasure.STAGING}")
+    assert not files.exists(spark, f"{path}/{staging.STAGING}")
 
 
 @pytest.mark.parametrize("stop", ["before the plan", "before publishing", "while publishing"])
@@ -87,7 +87,7 @@ def test_a_stopped_erasure_is_completed(spark, table, monkeypatch, stop):
         if stop == "before the plan":
             patch.setattr(files, "write_text", stopped)
         elif stop == "before publishing":
-            patch.setattr(erasure, "_publish", stopped)
+            patch.setattr(lake, "cluster_by_day", stopped)
         else:
             patch.setattr(files, "delete_folder", stopped)
         with pytest.raises(KeyboardInterrupt):
