@@ -178,3 +178,27 @@ def test_feed_moves_between_formats_with_options_as_given(spark, tmp_dir):
     with pytest.raises(ValueError):
         orc.write(feed, mode="ignore")
     assert files.has_data_files(spark, orc.location) and feed.where(F.col("id") < 0).isEmpty()
+
+
+# -- look-ups ----------------------------------------------------------------------------------------
+
+def test_export_skips_other_visitors(spark, tmp_dir, monkeypatch):
+    rows = [(k, f"u{k % 997:04}" if k % 11 else None, "x", day(1 + k % 3)) for k in range(30_000)]
+    path, other = f"{tmp_dir}/sorted", f"{tmp_dir}/other"
+    privacy.store_for_lookup(spark.createDataFrame(rows, SCHEMA), path)
+    privacy.store_for_lookup(spark.createDataFrame([("u0005", 1.5, day(1)), ("u0006", 2.5, day(1))], "user_id string, price double, datepartition date"), other)
+    asked = [f"u{k:04}" for k in (5, 700, 701)] + ["nobody"]
+    wanted = spark.createDataFrame([(u,) for u in asked * 2 + [None]], "user_id string")
+    found = privacy.rows_of_visitors(spark, path, wanted)
+    expected_rows = Counter(r for r in rows if r[1] in asked)
+    assert rows_of(found) == expected_rows
+    physical = found._jdf.queryExecution().executedPlan()
+    found._jdf.queryExecution().toRdd().count()
+    assert physical.collectLeaves().apply(0).metrics().apply("numOutputRows").value() < 0.4 * len(rows)
+
+    exported = privacy.export_visitors(spark, {"hits": path, "other": other}, wanted)
+    assert Counter(r.table_name for r in exported.collect()) == {"hits": sum(expected_rows.values()), "other": 1}
+    assert exported.where("table_name = 'other'").select("user_id", "price", "note").collect() == [("u0005", 1.5, None)]
+    monkeypatch.setattr(privacy, "KEYS_IN_QUERY", 2)
+    assert rows_of(privacy.rows_of_visitors(spark, path, wanted)) == expected_rows
+    assert privacy.rows_of_visitors(spark, path, wanted.limit(0)).isEmpty()
