@@ -74,3 +74,29 @@ def journey_views(journey_rows: DataFrame) -> DataFrame:
         F.max("is_background").alias("background_exit"),
         F.min("datepartition").alias("first_day"),
     )
+
+
+COUNTS = ("views", "virtual_views", "hits", "back_exits", "background_exits")
+
+
+def view_level(journey_rows: DataFrame) -> DataFrame:
+    """The second journey table: one row per session, view and ``is_virtual``, with the page and next
+    page of its last row, first and last time, counts, and the first and last day that it has rows on.
+    A virtual view counts in ``virtual_views`` only."""
+    last_key = F.struct(*[F.col(c) for c in JOURNEY_ORDER])
+    real = lambda n: F.when(F.col("is_virtual"), F.lit(0)).otherwise(n).cast("long")
+    found = journey_rows.groupBy(SESSION, VIEW, "is_virtual").agg(
+        F.max_by("page_type", last_key).alias("page_type"), F.max_by("next_view_page", last_key).alias("next_view_page"),
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
+        F.countDistinct("hit_id").alias("hits"), F.count_if("is_back").alias("back_exits"),
+        F.count_if("is_background").alias("background_exits"),
+        F.min("datepartition").alias("first_day"), F.max("datepartition").alias("last_day"))
+    counts = {"views": F.lit(1), **{c: F.col(c) for c in COUNTS[2:]}}
+    return found.withColumns({"virtual_views": F.col("is_virtual").cast("long"), **{c: real(n) for c, n in counts.items()}})
+
+
+def session_level(views: DataFrame) -> DataFrame:
+    """The third journey table: one row per session, with the counts of its views summed."""
+    return views.groupBy(SESSION).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *(F.sum(c).alias(c) for c in COUNTS),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))

@@ -183,16 +183,12 @@ def journey_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey_session_table(journey_mid_tables(spark, source_dir))
 
 
-def journey_levels(views: DataFrame) -> DataFrame:
-    """The view-level table and the session-level table made from it, one below the other:
-    ``level`` tells them apart, and columns that a level lacks are NULL."""
-    flag = lambda c: F.col(c).cast("long")
-    per_view = views.select(
-        F.lit("view").alias("level"), SESSION, VIEW, "is_virtual", F.col("last_page").alias("page_type"), "next_view_page",
-        "first_ts", "last_ts", F.lit(1).cast("long").alias("views"), flag("is_virtual").alias("virtual_views"), "hits",
-        flag("back_exit").alias("back_exits"), flag("background_exit").alias("background_exits"))
-    per_session = journey_session_table(views).withColumn("level", F.lit("session"))
-    return per_view.unionByName(per_session.drop("user_id"), allowMissingColumns=True)
+def journey_levels(views: DataFrame, per_session: DataFrame) -> DataFrame:
+    """The view-level and the session-level journey table, one below the other: ``level`` tells them
+    apart, and columns that a level lacks are NULL."""
+    columns = ["level", SESSION, VIEW, "is_virtual", "page_type", "next_view_page", "first_ts", "last_ts", *journeys.COUNTS]
+    both = views.withColumn("level", F.lit("view")).unionByName(per_session.withColumn("level", F.lit("session")), allowMissingColumns=True)
+    return both.select(columns)
 
 
 def journey_session_table(views: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that write give the same tables when they run again."""
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -43,17 +44,42 @@ def test_clean_lines_are_published_once_with_one_shuffle(spark, data_dir, tmp_di
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_all_journey_tables_follow_the_journey(spark, tmp_dir):
-    rules = spark.createDataFrame([(1, "product", "add", None, ["t1"], "bag")], RULE_SCHEMA)
-    hits = spark.createDataFrame([hit(i, "product", "add", "t1", view=f"v{i // 3}") for i in range(9)], HIT_SCHEMA)
-    hits = hits.withColumn("datepartition", F.date_add("datepartition", (F.col("hit_id") / 5).cast("int")))
+def levels_of(journey):
+    """Expected views and sessions of stored journey rows, in plain Python."""
+    views = defaultdict(list)
+    for r in journey.collect():
+        views[r.session_final_id, r.unique_view_id, r.is_virtual].append(r)
+    found, sessions = {}, {}
+    for (session, *view), rows in views.items():
+        last = max(rows, key=lambda r: (r.event_ts, r.hit_seq, r.hit_id, r.datepartition, r.is_virtual, r.page_type or ""))
+        counts = (0, 1, 0, 0, 0) if view[1] else (1, 0, len({r.hit_id for r in rows}), sum(r.is_back for r in rows), sum(r.is_background for r in rows))
+        times = min(r.event_ts for r in rows), max(r.event_ts for r in rows)
+        found[session, *view] = (last.page_type, last.next_view_page, *times, *counts)
+        first, end, *sums = sessions.get(session, (*times, 0, 0, 0, 0, 0))
+        sessions[session] = (min(first, times[0]), max(end, times[1]), *(a + b for a, b in zip(sums, counts)))
+    return found, sessions
+
+
+def test_all_journey_tables_follow_the_journey(spark, data_dir, tmp_dir):
+    """Sessions that a load doesn't touch are left alone, and the others end up as if built anew."""
+    hits, rules = clickstream.hits(spark, f"{data_dir}/sf0.001"), clickstream.rules(spark, f"{data_dir}/sf0.001")
     paths = [f"{tmp_dir}/{name}" for name in ("rows", "views", "sessions")]
-    journey_load.load_all_tables(spark, hits, rules, *paths, "2026-03-01")
-    for _ in range(2):
-        journey_load.load_all_tables(spark, hits, rules, *paths, "2026-03-02")
-        views = clickstream.journeys.journey_views(lake.read_lake(spark, paths[0]))
-        assert same(views, spark.read.parquet(paths[1])) and views.where("hits > 1").count() > 0
-        assert same(clickstream.journey_session_table(views), spark.read.parquet(paths[2]))
+    early, late = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 2, tzinfo=dt.timezone.utc)
+    partly = hits.where("hit_id % 3 > 0 or datepartition < date'2026-03-18'")
+    journey_load.load_all_tables(spark, partly, rules, *paths, "2026-03-01", early)
+    for source, start in ((hits, "2026-03-20"), (hits, "2026-03-20"), (partly.where("hit_id % 2 = 0"), "2026-03-22")):
+        journey_load.load_all_tables(spark, source, rules, *paths, start, late)
+        journey, views, sessions = (lake.read_lake(spark, path) for path in paths)
+        counts = ["first_ts", "last_ts", *clickstream.journeys.COUNTS]
+        want = levels_of(journey)
+        assert {tuple(r[:3]): tuple(r[3:]) for r in views.select(
+            "session_final_id", "unique_view_id", "is_virtual", "page_type", "next_view_page", *counts).collect()} == want[0]
+        assert {r[0]: tuple(r[1:]) for r in sessions.select("session_final_id", *counts).collect()} == want[1]
+        assert views.count() == len(want[0]) and sessions.count() == len(want[1])
+        # One crawler session spans all days.
+        touched = journey.where(F.col("datepartition") >= F.lit(start)).select("session_final_id").distinct()
+        untouched = sessions.join(touched, "session_final_id", "left_anti").where("last_day < date'2026-03-18'")
+        assert {r[0].day for r in untouched.select("update_time").distinct().collect()} == {1}
     with pytest.raises(ValueError):
         journey_load.load_all_tables(spark, hits, rules, *paths, "")
 
