@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pathwright.functions import flags
 from pathwright.functions.dates import day_range, partition_id, seconds_between, utc_date
-from pathwright.operators import journeys, lateness, sessions, virtual
+from pathwright.operators import credit, journeys, lateness, sessions, virtual
 from pathwright.operators.journeys import HIT_ORDER, JOURNEY_ORDER, SESSION, VIEW
 from pathwright.operators.tables import add_row_id
 from pathwright.sources.feeds import PAGE_MAPPING, PAGE_VIEWS, USER_BRANDS, VIRTUAL_PAGE_RULES, read_feed
@@ -380,3 +380,16 @@ def late_hit_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing day: journey rows whose next page changed because of hits that landed later, and
     after how many days the last change came, to size the rebuild window of incremental loads."""
     return lateness.late_hit_impact(hits(spark, source_dir), rules(spark, source_dir))
+
+
+def page_purchase_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page: how likely visitors on it go on to buy, and the share of purchases that would be lost
+    without it. Pages are compared trimmed and in lower case."""
+    page = lambda c: F.lower(F.trim(F.col(c)))
+    steps = page_transition_counts(spark, source_dir).groupBy(
+        page("from_page").alias("from_page"), page("to_page").alias("to_page")).agg(F.sum("views").alias("views"))
+    rows = virtual.with_virtual_views(hits(spark, source_dir), rules(spark, source_dir))
+    entries = rows.groupBy(SESSION).agg(F.min_by("page_type", F.struct(*JOURNEY_ORDER)).alias("page"))
+    starts = entries.groupBy(page("page").alias("page")).agg(F.count("*").alias("sessions"))
+    found = credit.page_credit(steps, starts, goal="confirmation", end=sessions.SESSION_END)
+    return spark.createDataFrame(found, "page string, purchase_probability double, removal_effect double")
