@@ -35,11 +35,18 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("int").alias("tokens")))
 
 
-def _visit(part: Column) -> Column:
-    """What a part looks like in the formatted string."""
-    kind = F.when(part["type"].isin(*MEDIA), part["type"]).otherwise(F.lit("document"))
-    return (F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
-            .otherwise(F.concat(F.lit("<"), kind, F.lit(">"))))
+def _body(parts: Column) -> Column:
+    """What the parts of a turn look like in the formatted string. Neighbouring texts are escaped as
+    one, so a control string can't come about where two of them meet."""
+    def visit(seen: Column, part: Column) -> Column:
+        kind = F.when(part["type"].isin(*MEDIA), part["type"]).otherwise(F.lit("document"))
+        is_text = part["type"].eqNullSafe(F.lit("text"))
+        return F.struct(
+            F.when(is_text, seen["done"]).otherwise(F.concat(seen["done"], escape(seen["run"]), F.lit("<"), kind, F.lit(">"))).alias("done"),
+            F.when(is_text, F.concat(seen["run"], F.coalesce(part["text"], F.lit("")))).otherwise(F.lit("")).alias("run"))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("run"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["done"], escape(seen["run"])))
 
 
 def format_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -53,7 +60,7 @@ def format_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     rows = turns.select(
         F.col(conversation).alias("conversation"),
         F.struct(F.col(turn).alias("turn"), named.alias("role"),
-                 F.array_join(F.transform(parts, _visit), "").alias("body"),
+                 _body(parts).alias("body"),
                  F.filter(parts, lambda p: ~p["type"].eqNullSafe(F.lit("text"))).alias("media")).alias("said"))
     said = rows.groupBy("conversation").agg(F.sort_array(F.collect_list("said")).alias("said"))
     opening = lambda s: F.concat(F.lit("<turn>"), escape(s["role"]), F.lit("<text>"))
