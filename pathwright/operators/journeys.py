@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathwright.functions import flags
@@ -76,6 +76,23 @@ def journey_views(journey_rows: DataFrame) -> DataFrame:
     )
 
 
+def page_groups(mapping: DataFrame) -> DataFrame:
+    """``_page, page_group``: one group for each page type of a hand-kept mapping, whose spelling may
+    differ in case and outer spaces; the first group where it names several."""
+    return (mapping.where(F.col("page_group").isNotNull())
+            .groupBy(page_name("page_type").alias("_page")).agg(F.min("page_group").alias("page_group")))
+
+
+def page_name(column: str) -> Column:
+    """A page type as ``page_groups`` spells it."""
+    return F.lower(F.trim(F.col(column)))
+
+
+def with_page_group(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add the ``page_group`` of each row's page type, NULL where the mapping has none."""
+    return rows.join(page_groups(mapping), page_name("page_type") == F.col("_page"), "left").select(*rows.columns, "page_group")
+
+
 COUNTS = ("views", "virtual_views", "hits", "back_exits", "background_exits")
 
 

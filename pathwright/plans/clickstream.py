@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pathwright.functions import flags
 from pathwright.functions.dates import day_range, partition_id, seconds_between, utc_date
 from pathwright.operators import credit, journeys, lateness, sessions, virtual
-from pathwright.operators.journeys import HIT_ORDER, JOURNEY_ORDER, SESSION, VIEW
+from pathwright.operators.journeys import HIT_ORDER, JOURNEY_ORDER, SESSION, VIEW, page_groups, page_name
 from pathwright.operators.tables import add_row_id
 from pathwright.sources.feeds import PAGE_MAPPING, PAGE_VIEWS, USER_BRANDS, VIRTUAL_PAGE_RULES, read_feed
 
@@ -239,14 +239,9 @@ def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_group_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily hits per page group. Hits are first counted per (day, page type), so the mapping
     join sees one row per day and page type whatever the data volume."""
-    def norm(c):
-        return F.lower(F.trim(F.col(c)))
-
-    mapping = (read_feed(spark, source_dir, PAGE_MAPPING)
-               .where(F.col("page_group").isNotNull())
-               .groupBy(norm("page_type").alias("_page")).agg(F.min("page_group").alias("page_group")))
+    mapping = page_groups(read_feed(spark, source_dir, PAGE_MAPPING))
     counts = (distinct_hits_of(hits(spark, source_dir), ["page_type"])
-              .groupBy("datepartition", norm("page_type").alias("_page")).agg(F.count(F.lit(1)).alias("_n")))
+              .groupBy("datepartition", page_name("page_type").alias("_page")).agg(F.count(F.lit(1)).alias("_n")))
     return (counts.join(mapping, "_page", "left")
             .groupBy("datepartition", "page_group").agg(F.sum("_n").alias("hits")))
 
