@@ -36,10 +36,13 @@ WRAPPERS = {"header", "form"}
 LAYOUT_NAMES = {"banner", "breadcrumb", "breadcrumbs", "footer", "header", "menu", "nav", "navbar", "navigation", "sidebar", "widget"}
 #: What may stand beside them in a name without changing what it says.
 SITE_WORDS = {"area", "bottom", "left", "main", "primary", "right", "secondary", "site", "top", "widgets"}
-#: Words for what is never part of an article, also within a longer name.
+#: Words for what is never part of an article, if the rest of the name says only what shape it has.
 FOREIGN_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "consent", "cookie", "cookies", "disqus", "modal",
     "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing", "social", "sponsor", "sponsored", "subscribe"}
+SHAPE_WORDS = {
+    "actions", "banner", "bar", "block", "box", "buttons", "container", "content", "form", "icons", "inner", "item", "items", "links",
+    "list", "message", "overlay", "panel", "posts", "section", "signup", "slot", "thread", "unit", "wrap", "wrapper"}
 #: Names with these words tell what an element has or allows, not what it is.
 STATE_WORDS = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled", "free"}
 #: Their content isn't markup.
@@ -62,7 +65,7 @@ def _named(attributes: str) -> int:
             words = set(re.findall("[a-z]+", name))
             if words & STATE_WORDS:
                 continue
-            if words & FOREIGN_WORDS:
+            if words & FOREIGN_WORDS and words <= FOREIGN_WORDS | SHAPE_WORDS | LAYOUT_NAMES | SITE_WORDS:
                 return CLOSED
             if words & LAYOUT_NAMES and words <= LAYOUT_NAMES | SITE_WORDS:
                 place = DROPPED
