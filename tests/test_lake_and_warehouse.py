@@ -162,3 +162,18 @@ def test_table_schema_is_kept_beside_the_data(spark, table, tmp_path):
     lake.delete_since(spark, table, "2022-01-01")
     emptied = lake.read_lake(spark, table)
     assert emptied.count() == 0 and sorted(emptied.columns) == ["datepartition", "extra", "id"]
+
+
+def test_writes_leave_no_shuffle_files(spark, tmp_path):
+    """Many loads in a row need the disk of one."""
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = manager.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    rows = spark.createDataFrame([(k, d(1 + k % 3)) for k in range(50)], SCHEMA)
+    before = shuffles()
+    lake.append_partitioned(rows, f"{tmp_path}/t")
+    lake.replace_since(spark, rows.where(F.col("datepartition") >= F.lit(d(2))), f"{tmp_path}/t", "2022-01-02")
+    assert shuffles() <= before
