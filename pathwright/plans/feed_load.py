@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from pathwright.sources import lake, warehouse
 from pathwright.sources.csv import read_text_csv
-from pathwright.sources.storage import Workspace
+from pathwright.sources.storage import Workspace, freed_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +34,15 @@ class Store:
         rows = (reader.schema(schema) if schema else reader).load(self.location)
         return rows.select(schema.names) if schema else rows
 
-    def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+    def write(self, rows: DataFrame, mode: str = "overwrite", clustered: bool = False) -> None:
+        """``clustered`` rows lie together by partition already, as those of a lake table do."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be overwrite or append, not {mode!r}")
-        if self.partition_by:
+        if self.partition_by and not clustered:
             rows = lake.cluster_by_day(rows, self.partition_by)
         writer = rows.write.format(self.format).options(**self.options).mode(mode)
-        self._save(writer.partitionBy(self.partition_by) if self.partition_by else writer)
+        with freed_shuffles(rows.sparkSession):
+            self._save(writer.partitionBy(self.partition_by) if self.partition_by else writer)
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer.save(self.location)
@@ -83,9 +85,9 @@ def publish_since(spark: SparkSession, lake_path: str, target: Store, start: _dt
     store that can't drop days is overwritten with the whole lake table. Either way the lake has
     all that is written, so a stopped run is repaired by the next."""
     if target.drop_since(spark, start):
-        target.write(lake.scan_since(spark, lake_path, start), "append")
+        target.write(lake.scan_since(spark, lake_path, start), "append", clustered=True)
     else:
-        target.write(lake.read_lake(spark, lake_path), "overwrite")
+        target.write(lake.read_lake(spark, lake_path), "overwrite", clustered=True)
 
 
 def load_feed(spark: SparkSession, source: Store, target: Store, schema: StructType, mode: str = "overwrite") -> None:

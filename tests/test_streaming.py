@@ -83,3 +83,18 @@ def test_journey_stream_equals_batch_journey(spark, tmp_path):
     want_df = journeys.journey_transform(hits, rules)
     got_df = journey_stream.read_journey(spark, f"{root}/out", want_df.columns)
     assert Counter(map(tuple, got_df.collect())) == Counter(map(tuple, want_df.collect()))
+
+
+def test_files_that_landed_together_make_one_micro_batch(spark, tmp_path):
+    hits = spark.createDataFrame(made_up_hits(), HIT_SCHEMA)
+    rules = spark.createDataFrame([(1, "product", "add", ["quick_add"], ["trk-web"], "bag")], RULE_SCHEMA)
+    lines = spark.createDataFrame([(f"O{i}", T0, "p", None, None, "DE", 1.25, T0, dt.date(2026, 3, 1 + i % 4)) for i in range(8)], LINES)
+    root = str(tmp_path)
+    for name, rows in (("hits", hits), ("lines", lines)):
+        land(rows, f"{root}/{name}", sorted(r[0] for r in rows.select("datepartition").distinct().collect()))
+    for query in (journey_stream.start(spark, f"{root}/hits/*", hits.schema, rules, f"{root}/journey", f"{root}/state", f"{root}/c1"),
+                  gmv_stream.paid_gmv_stream(spark, f"{root}/lines/*", lines.schema, f"{root}/gmv", f"{root}/c2")):
+        query.processAllAvailable()
+        query.stop()
+    assert [p.name for p in Path(root, "state", "raw").glob("_batch=*")] == ["_batch=0"]
+    assert [p.name for p in Path(root, "gmv").glob("version=*")] == ["version=0"]
