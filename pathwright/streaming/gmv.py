@@ -17,12 +17,15 @@ KEPT_VERSIONS = 3
 
 
 def paid_gmv_stream(spark: SparkSession, source_path: str, schema: StructType, result_path: str,
-                    checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+                    checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Start a stream that reads order-line files from ``source_path`` and keeps the running
     paid GMV per country as stored. The aggregate lives in Spark's fault-tolerant state store
     (exact decimal sums). Each micro-batch writes the whole small result as a new version under
-    ``result_path``, so readers always find a complete one; a replayed batch replaces its own."""
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    ``result_path``, so readers always find a complete one; a replayed batch replaces its own. A micro-batch costs
+    the same however little it brings, so by default it takes all files that have landed;
+    ``files_per_trigger`` limits them."""
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    lines = (spark.readStream.schema(schema).options(**limit)
              .parquet(source_path))
     running = (lines.where(F.col("payment_time_utc").isNotNull())
                .groupBy("country").agg(F.sum(money.cents("gmv")).alias("_gmv")))
