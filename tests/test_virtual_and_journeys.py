@@ -53,6 +53,15 @@ def test_journey_plan_reads_hits_three_times_at_most_and_splits_hot_views(spark,
     assert on_view and all("_chunk" in line for line in on_view)
 
 
+def test_only_hits_and_exits_move_by_view_and_chunk(spark, tmp_path):
+    """The rows of which the exits are made lie together by session and chunk before."""
+    spark.createDataFrame([hit(i, "product", "add", "t1") for i in range(50)], HIT_SCHEMA).write.parquet(f"{tmp_path}/hits")
+    rules = spark.createDataFrame([(1, "product", "add", None, ["t1"], "bag")], RULE_SCHEMA)
+    plan = journeys.journey_transform(spark.read.parquet(f"{tmp_path}/hits"), rules)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "unique_view_id" in line and "_chunk" in line]
+    assert len(moved) <= 2
+
+
 def test_journey_transform_small_session(spark):
     rows = [hit(1, "Listing_Navigation", "listing refine", "t1", view="a", page="listing"),
             hit(2, "product", "add", "t1", view="b", page="product", exit_="Back"),
