@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathwright.sources import erasure, lake
+from pathwright.sources.storage import freed_shuffles
 
 REPORT = "table_name string, datepartition date, deleted_rows long, kept_rows long"
 
@@ -34,9 +35,11 @@ def erase_visitors(spark: SparkSession, tables: Mapping[str, tuple[str, str]], v
 def store_for_lookup(rows: DataFrame, path: str, partition: str = lake.DAY, key: str = "user_id", page_rows: int = 1000) -> None:
     """Append rows to a partitioned table so that one visitor's rows are found without reading the
     others': each file is sorted by ``key``, cut into pages of ``page_rows`` rows whose ranges Parquet
-    records, and has a Bloom filter of the keys in each row group."""
-    (lake.cluster_by_day(rows, partition).sortWithinPartitions(partition, key).write.partitionBy(partition).mode("append")
-     .option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.page.row.count.limit", str(page_rows)).parquet(path))
+    records, and has a Bloom filter of the keys in each row group, as large as their number needs."""
+    with freed_shuffles(rows.sparkSession):
+        (lake.cluster_by_day(rows, partition).sortWithinPartitions(partition, key).write.partitionBy(partition).mode("append")
+         .option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+         .option("parquet.page.row.count.limit", str(page_rows)).parquet(path))
     lake.record_schema(rows.sparkSession, path, rows.schema, partition)
 
 
