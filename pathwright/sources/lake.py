@@ -86,9 +86,10 @@ def scan_range(spark: SparkSession, path: str, start, end=None, day: str = DAY,
     return df
 
 
-def cluster_by_day(df: DataFrame, day: str = DAY) -> DataFrame:
-    """Keep each day's rows together for the write without making one huge task of a big day."""
-    return df.hint("rebalance", day)
+def cluster_by_day(df: DataFrame, day: str = DAY, clustered: bool = False) -> DataFrame:
+    """Keep each day's rows together for the write without making one huge task of a big day.
+    ``clustered`` rows, such as those read from day folders, lie together already and don't move."""
+    return df if clustered else df.hint("rebalance", day)
 
 
 def append_partitioned(df: DataFrame, path: str, day: str = DAY) -> None:

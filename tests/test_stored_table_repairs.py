@@ -75,6 +75,23 @@ def test_erasure_rewrites_only_days_with_such_rows(spark, table):
     assert not files.exists(spark, f"{path}/{staging.STAGING}")
 
 
+def test_erasure_moves_no_stored_rows(spark, table, monkeypatch):
+    """Stored rows lie together by day already, and a few visitors can be sent to where they are."""
+    path, rows = table
+    replaced, replace = [], staging.replace
+    monkeypatch.setattr(staging, "replace", lambda kept, *args, **kwargs: replaced.append((kept, kwargs)) or replace(kept, *args, **kwargs))
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda *args: pytest.fail("rows are shuffled by day"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erasure.erase(spark, path, spark.createDataFrame([("u1",)], "user_id string"), "user_id")
+        plan = replaced[0][0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows_of(lake.read_lake(spark, path)) == Counter(r for r in rows if r[1] != "u1")
+
+
 @pytest.mark.parametrize("stop", ["before the plan", "before publishing", "while publishing"])
 def test_a_stopped_erasure_is_completed(spark, table, monkeypatch, stop):
     path, rows = table
