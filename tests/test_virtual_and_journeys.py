@@ -1,9 +1,11 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pathwright.operators import journeys, virtual
+from pathwright.plans import journey_load
 
 HIT_SCHEMA = ("hit_id bigint, session_final_id string, unique_view_id string, user_id string, "
               "event_ts timestamp, hit_seq int, page_type string, view_type string, view_subtype string, "
@@ -62,6 +64,23 @@ def test_only_hits_and_exits_move_by_view_and_chunk(spark, tmp_path):
     assert len(moved) <= 2
 
 
+def test_journeys_are_stored_by_day_without_moving_again(spark, tmp_path, monkeypatch):
+    """Views whose hits landed on several days or have none, hits without a view, a copy, and many chunks."""
+    rows = [hit(i, "product", "add", f"t{i % 3}", view=None if i % 7 == 0 else f"v{i // 4}", page=f"p{i}", session=f"s{i % 2}")[:-1]
+            + (D + dt.timedelta(days=i % 3) if i % 5 else None,) for i in range(60)]
+    hits = spark.createDataFrame(rows + rows[:1], HIT_SCHEMA)
+    rules = spark.createDataFrame([(1, "product", "add", None, ["t1"], "bag")], RULE_SCHEMA)
+    want = Counter(map(tuple, journeys.journey_transform(hits, rules, chunk_seconds=3).collect()))
+    assert Counter(map(tuple, journeys.journey_transform(hits, rules, chunk_seconds=3, by_day=True).collect())) == want
+
+    monkeypatch.setattr(type(hits), "hint", lambda *args: pytest.fail("rows are shuffled by day"))
+    days = journey_load.incremental_load(spark, hits, rules, f"{tmp_path}/journey", "2026-03-02")
+    assert days == ["2026-03-02", "2026-03-03"]
+    since = journeys.journey_transform(hits.where("datepartition >= '2026-03-02'"), rules)
+    stored = spark.read.parquet(f"{tmp_path}/journey").select(since.columns)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, since.collect()))
+
+
 def test_journey_transform_small_session(spark):
     rows = [hit(1, "Listing_Navigation", "listing refine", "t1", view="a", page="listing"),
             hit(2, "product", "add", "t1", view="b", page="product", exit_="Back"),
